@@ -30,10 +30,15 @@ QUANTILE_ACCURACY = 10000
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str],
-                   buckets: int = DEFAULT_BUCKETS, prefix: str = "before_") -> DataFrame:
-    """Add ``before_<v>``: the total of ``v`` over rows of the same group whose
-    ``order_col`` is strictly smaller.  ``order_col`` must be numeric and
-    not null.  Rows with equal ``order_col`` get the same totals.
+                   buckets: int = DEFAULT_BUCKETS, prefix: str = "before_",
+                   tie_breakers: list[str] | None = None) -> DataFrame:
+    """Add ``before_<v>``: the total of ``v`` over rows of the same group that
+    sort strictly before the row.
+
+    Rows sort by ``order_col`` (numeric, not null).  Without
+    ``tie_breakers`` rows with equal ``order_col`` get the same totals; with
+    them, rows sort by ``(order_col, *tie_breakers)``, which must then be
+    unique within a group, and every row gets its own rank.
     """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*group_cols).agg(
@@ -54,11 +59,16 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
     # Within a bucket: total of the rows with a strictly smaller order value.
     # Both frames share one partitioning and ordering, so they are computed
     # by a single window operator: (rows up to and including ties) - (ties).
-    ordered = Window.partitionBy(*keys).orderBy(x)
-    upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
-    ties = ordered.rangeBetween(0, 0)
-    out = with_bucket.select("*", *[(F.sum(v).over(upto) - F.sum(v).over(ties)).alias(f"__w_{v}")
-                                    for v in value_cols])
+    if tie_breakers:
+        before = Window.partitionBy(*keys).orderBy(x, *tie_breakers).rowsBetween(
+            Window.unboundedPreceding, -1)
+        within = [F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"__w_{v}") for v in value_cols]
+    else:
+        ordered = Window.partitionBy(*keys).orderBy(x)
+        upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
+        ties = ordered.rangeBetween(0, 0)
+        within = [(F.sum(v).over(upto) - F.sum(v).over(ties)).alias(f"__w_{v}") for v in value_cols]
+    out = with_bucket.select("*", *within)
     out = out.join(offsets, on=keys, how="inner")
     return out.select(
         *[c for c in df.columns],
