@@ -25,7 +25,6 @@ from readmitkit.operators.rates import rate_table
 from readmitkit.schema import KEY_DRUGS, PLACEHOLDER, READMIT_30_VALUE, UNKNOWN
 from readmitkit.sources.tables import distinct_encounters, read_encounters
 
-HIT = F.col("readmitted") == READMIT_30_VALUE
 MIN_SPECIALTY_TOTAL = 100
 TOP_RATE_SPECIALTIES = 15
 MIN_DISPOSITION_TOTAL = 50
@@ -38,7 +37,7 @@ def _enc(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
 
 
 def _rates(df: DataFrame, keys: list[str], **kw) -> DataFrame:
-    return rate_table(df, keys, HIT, **kw)
+    return rate_table(df, keys, F.col("readmitted") == READMIT_30_VALUE, **kw)
 
 
 def total_visits(df_cols=None) -> F.Column:

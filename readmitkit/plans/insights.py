@@ -20,17 +20,19 @@ from readmitkit.sources.tables import distinct_encounters, read_encounters
 
 POLYPHARMACY_MEDICATIONS = 15
 
-# Dashboard dimensions and the fact column (or expression) giving their value.
-DASHBOARD_DIMENSIONS = [
-    ("diagnosis", F.col("diag_1_category")),
-    ("age", F.col("age")),
-    ("specialty", F.col("medical_specialty")),
-    ("discharge", F.col("discharge_group")),
-    ("high_utilizer", flag(F.col("total_visits_prior") >= HIGH_UTILIZER_VISITS).cast("string")),
-    ("stay_days", F.col("time_in_hospital").cast("string")),
-    ("a1c_tested", F.col("a1c_tested").cast("string")),
-    ("med_change", F.col("med_change_flag")),
-]
+
+def dashboard_dimensions() -> list[tuple[str, F.Column]]:
+    """Dashboard dimensions and the fact column (or expression) giving their value."""
+    return [
+        ("diagnosis", F.col("diag_1_category")),
+        ("age", F.col("age")),
+        ("specialty", F.col("medical_specialty")),
+        ("discharge", F.col("discharge_group")),
+        ("high_utilizer", flag(F.col("total_visits_prior") >= HIGH_UTILIZER_VISITS).cast("string")),
+        ("stay_days", F.col("time_in_hospital").cast("string")),
+        ("a1c_tested", F.col("a1c_tested").cast("string")),
+        ("med_change", F.col("med_change_flag")),
+    ]
 
 
 def flags_for(enc: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def risk_matrix(fact: DataFrame) -> DataFrame:
     return rate_table(keyed, ["utilization_tier", "med_band"], "readmit_30")
 
 
-def slices(fact: DataFrame, dimensions=DASHBOARD_DIMENSIONS) -> DataFrame:
+def slices(fact: DataFrame, dimensions=None) -> DataFrame:
+    dimensions = dimensions if dimensions is not None else dashboard_dimensions()
     records = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("value"))
                         for name, value in dimensions])
     long = fact.select(F.inline(records), "readmit_30")
