@@ -21,7 +21,7 @@ def _one_column(spark, values, name="code", dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
 
 
-def test_icd9_grouping_a_on_reference_cases(spark):
+def test_icd9_grouping_a_on_plain_codes(spark):
     df = _one_column(spark, ["250", "400", "460", "V20", "E900"])
     got = [r[0] for r in df.select(icd9_group("code", "A")).collect()]
     assert got == ["Diabetes", "Circulatory", "Respiratory", "Other", "Other"]
