@@ -20,6 +20,10 @@ from readmitkit.sources.tables import distinct_encounters, read_encounters
 
 POLYPHARMACY_MEDICATIONS = 15
 
+# Fact columns the dashboard slices read.
+SLICE_COLUMNS = ["diag_1_category", "age", "medical_specialty", "discharge_group", "total_visits_prior",
+                 "time_in_hospital", "a1c_tested", "med_change_flag", "readmit_30"]
+
 
 def dashboard_dimensions() -> list[tuple[str, F.Column]]:
     """Dashboard dimensions and the fact column (or expression) giving their value."""
@@ -62,11 +66,11 @@ def intervention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk_matrix(_fact(spark, data_dir))
+    return risk_matrix(_fact(spark, data_dir, ["utilization_tier", "num_medications", "readmit_30"]))
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slices(_fact(spark, data_dir))
+    return slices(_fact(spark, data_dir, SLICE_COLUMNS))
 
 
 # --------------------------------------------------------------------------
