@@ -57,6 +57,11 @@ def replace_missing(df: DataFrame, tokens=(PLACEHOLDER, NOT_TESTED)) -> DataFram
     return df.withColumns({c: null_if_any(c, tokens) for c in df.columns if c in TEXT_COLUMNS})
 
 
+def drop_identifiers(df: DataFrame, columns=("encounter_id",)) -> DataFrame:
+    """Remove identifier columns where present."""
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
 def longest_stay_per_patient(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per patient: longest stay, null lowest, then lowest encounter_id."""
     ordering = order_key(*nulls_lowest("time_in_hospital"), -F.col("encounter_id"))

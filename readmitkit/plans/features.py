@@ -45,23 +45,57 @@ BINARY_COLUMNS = {"change": "Ch", "diabetesmed": "Yes", "gender": "Male"}
 HIGH_UTILIZER_VISITS = 3
 
 
-def add_features(df: DataFrame, drugs=FEATURE_DRUGS) -> DataFrame:
-    """Append the eight engineered features."""
-    visits = F.col("number_outpatient") + F.col("number_inpatient") + F.col("number_emergency")
+def total_visits_prior() -> F.Column:
+    """Outpatient + inpatient + emergency visits of the prior year; null if any is null."""
+    return F.col("number_outpatient") + F.col("number_inpatient") + F.col("number_emergency")
+
+
+def med_change_count(drugs=FEATURE_DRUGS) -> F.Column:
+    """How many drug columns are not exactly 'No' (a null counts)."""
     changed = F.lit(0)
     for d in drugs:
         changed = changed + flag(~F.col(d).eqNullSafe("No"))
+    return changed.cast("int")
+
+
+def high_utilizer() -> F.Column:
+    return flag(total_visits_prior() >= HIGH_UTILIZER_VISITS)
+
+
+def discharged_home() -> F.Column:
+    return flag(F.col("discharge_disposition_id") == 1)
+
+
+def meds_per_day() -> F.Column:
+    """Medications per day of stay, unrounded; null for a zero or missing stay."""
     stay = F.col("time_in_hospital")
+    return F.when(stay != 0, safe_fraction("num_medications", stay))
+
+
+def a1c_tested() -> F.Column:
+    return flag(F.col("a1cresult").isNotNull())
+
+
+def any_diabetes_diag() -> F.Column:
+    return flag((F.col("diag_1_cat") == "Diabetes") | (F.col("diag_2_cat") == "Diabetes")
+                | (F.col("diag_3_cat") == "Diabetes"))
+
+
+def complexity_score() -> F.Column:
+    return F.col("number_diagnoses") * F.col("num_medications")
+
+
+def add_features(df: DataFrame, drugs=FEATURE_DRUGS) -> DataFrame:
+    """Append the eight engineered features."""
     return df.withColumns({
-        "total_visits_prior": visits,
-        "med_change_count": changed.cast("int"),
-        "high_utilizer": flag(visits >= HIGH_UTILIZER_VISITS),
-        "discharged_home": flag(F.col("discharge_disposition_id") == 1),
-        "meds_per_day": F.when(stay != 0, safe_fraction("num_medications", stay)),
-        "a1c_tested": flag(F.col("a1cresult").isNotNull()),
-        "any_diabetes_diag": flag((F.col("diag_1_cat") == "Diabetes") | (F.col("diag_2_cat") == "Diabetes")
-                                  | (F.col("diag_3_cat") == "Diabetes")),
-        "complexity_score": F.col("number_diagnoses") * F.col("num_medications"),
+        "total_visits_prior": total_visits_prior(),
+        "med_change_count": med_change_count(drugs),
+        "high_utilizer": high_utilizer(),
+        "discharged_home": discharged_home(),
+        "meds_per_day": meds_per_day(),
+        "a1c_tested": a1c_tested(),
+        "any_diabetes_diag": any_diabetes_diag(),
+        "complexity_score": complexity_score(),
     })
 
 

@@ -33,6 +33,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_stage_csv(df: DataFrame, path: str) -> str:
-    """Write a stage table as CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a stage table as CSV with a header, replacing earlier output.
+
+    Cells are written exactly: surrounding spaces are kept (quoted) and an
+    empty text stays distinguishable from a missing value.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path

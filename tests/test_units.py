@@ -236,3 +236,25 @@ def test_scaled_logistic_objective_matches_newton_solution(spark):
         beta -= np.linalg.solve(hess, grad)
     assert math.isclose(m.intercept, beta[0], abs_tol=1e-5)
     assert np.allclose(m.coefficients.toArray(), beta[1:], atol=1e-5)
+
+
+def test_csv_round_trip_and_missing_modes(spark, sf_small, tmp_path):
+    import os
+    from readmitkit.sources.csv import read_encounters_csv
+    from readmitkit.sources.sinks import write_stage_csv
+    from readmitkit.sources.tables import read_encounters
+    original = read_encounters(spark, sf_small)
+    path = write_stage_csv(original, os.path.join(str(tmp_path), "encounters_csv"))
+    text = read_encounters_csv(spark, path, "text")
+    assert text.schema == original.schema
+    assert text.exceptAll(original).count() == 0 and original.exceptAll(text).count() == 0
+    typed = read_encounters_csv(spark, path, "typed")
+    assert typed.where("a1cresult = 'None'").count() == 0
+    assert typed.where("race = '?'").count() == original.where("race = '?'").count()
+    nulled = read_encounters_csv(spark, path, "nulled")
+    assert nulled.where("race = '?' or a1cresult = 'None'").count() == 0
+
+
+def test_drop_identifiers(spark):
+    df = spark.createDataFrame([(1, 2, "x")], "encounter_id long, patient_nbr long, race string")
+    assert cleaning.drop_identifiers(df).columns == ["patient_nbr", "race"]
