@@ -35,7 +35,7 @@ from readmitkit.operators.dedup import keep_one_per_key, order_key
 from readmitkit.schema import RAW_NAMES, READMIT_30_VALUE
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.sinks import read_stored, replace_table
-from readmitkit.sources.tables import distinct_encounters, read_encounters, read_table
+from readmitkit.sources.tables import read_encounters, read_table
 from readmitkit.streaming.kpis import kpis_from_sums
 from readmitkit.streaming.sources import stream_revisions
 
@@ -62,20 +62,22 @@ def encounter_states(revisions: DataFrame) -> DataFrame:
             .agg(F.max((act == "void").cast("int")).alias("voided"), *latest))
 
 
-def apply_states(encounters: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(current encounters, ids of states whose encounter is unknown).
+def apply_states(encounters: DataFrame, states: DataFrame) -> DataFrame:
+    """Encounters joined with their latest states, each row tagged with a status.
 
-    ``encounters`` has one row per encounter; ``states`` one per encounter.
+    ``status`` is ``current`` (the encounter with corrections applied),
+    ``voided`` or ``unknown`` (a state whose encounter is not in the table;
+    only ``encounter_id`` is set).  One outer join on the key gives all three,
+    so the encounter table is read and shuffled once.
     """
-    s = states.select("encounter_id", "voided", *[F.col(f).alias(f"__new_{f}") for f in CORRECTED_FIELDS],
-                      F.lit(True).alias("__has_state"))
+    s = states.select("encounter_id", "voided", *[F.col(f).alias(f"__new_{f}") for f in CORRECTED_FIELDS])
     e = encounters.withColumn("__known", F.lit(True))
     joined = e.join(s, on="encounter_id", how="full_outer")
-    current = (joined.where(F.col("__known") & ~F.coalesce(F.col("voided") == 1, F.lit(False)))
-               .select(*[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS
-                         else F.col(c) for c in RAW_NAMES]))
-    unknown = joined.where(F.col("__known").isNull()).select("encounter_id")
-    return current, unknown
+    status = (F.when(F.col("__known").isNull(), F.lit("unknown"))
+              .when(F.coalesce(F.col("voided") == 1, F.lit(False)), F.lit("voided"))
+              .otherwise(F.lit("current")))
+    return joined.select(*[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS
+                           else F.col(c) for c in RAW_NAMES], status.alias("status"))
 
 
 def run_revision_stream(spark: SparkSession, revisions: DataFrame, folder: str) -> None:
@@ -105,9 +107,18 @@ def latest_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_current(spark: SparkSession, raw: DataFrame, revisions_table: DataFrame, folder: str) -> DataFrame:
-    encounters = distinct_encounters(raw)
-    current, unknown = apply_states(encounters, latest_states(spark, folder))
-    replace_table(current, folder, "current_encounters")
+    """Store the current encounter table and set aside revisions of unknown encounters.
+
+    Encounters are deduplicated by key, which leaves them partitioned and
+    sorted by ``encounter_id``; the join with the state table reuses that,
+    so the large side is shuffled once.
+    """
+    encounters = raw.dropDuplicates(["encounter_id"])
+    applied = apply_states(encounters, latest_states(spark, folder))
+    replace_table(applied, folder, "applied_encounters", partition_by=["status"])
+    stored = read_stored(spark, folder, "applied_encounters")
+    replace_table(stored.where(F.col("status") == "current").select(*RAW_NAMES), folder, "current_encounters")
+    unknown = stored.where(F.col("status") == "unknown").select("encounter_id")
     unknown_messages = revisions_table.join(unknown, on="encounter_id", how="left_semi").distinct()
     replace_table(unknown_messages, folder, "unknown_encounters")
     return read_stored(spark, folder, "current_encounters")
