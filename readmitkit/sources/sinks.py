@@ -32,13 +32,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_stage_csv(df: DataFrame, path: str) -> str:
-    """Write a stage table as CSV with a header, replacing earlier output.
+def write_stage_csv(df: DataFrame, path: str, replace: bool = False) -> str:
+    """Write a stage table as CSV with a header.
 
-    Cells are written exactly: surrounding spaces are kept (quoted) and an
-    empty text stays distinguishable from a missing value.
+    The folder must not exist unless ``replace`` is set, in which case earlier
+    output there is replaced.  Cells are written exactly: surrounding spaces
+    are kept (quoted) and an empty text stays distinguishable from a missing
+    value.
     """
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite" if replace else "errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
