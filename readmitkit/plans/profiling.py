@@ -8,13 +8,15 @@ some treat ``?``, the text ``None`` and null alike; each says which.
 
 Wide per-column profiles are computed in a single aggregation over all
 columns and then turned into long form with ``inline``, so the extract is
-scanned once however many columns it has.
+scanned once however many columns it has.  They deduplicate a per-row
+bitmask of the column flags rather than whole rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from readmitkit.functions.missing import is_missing
 from readmitkit.functions.rounding import mean_half_up
@@ -41,37 +43,65 @@ def _mean(col: str) -> F.Column:
 # Building blocks
 # --------------------------------------------------------------------------
 
-def column_profile(enc: DataFrame) -> DataFrame:
-    """Per column: position, type, cells present (neither null nor 'None'), rows."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, (name, _) in enumerate(RAW_COLUMNS):
-        present = F.col(name).isNotNull()
-        if name in enc.columns and dict(enc.dtypes)[name] == "string":
-            present = present & (F.col(name) != NOT_TESTED)
-        aggs.append(_count_if(present).alias(f"__c{i}"))
-    wide = enc.agg(*aggs)
+def _bitmask(flags: list[F.Column]) -> F.Column:
+    """One bit per flag (at most 63 flags) in a long."""
+    mask = F.lit(0).cast("long")
+    for i, f in enumerate(flags):
+        mask = mask + F.when(f, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+    return mask
+
+
+def _bit(mask: str, i: int) -> F.Column:
+    return F.shiftright(F.col(mask), i).bitwiseAND(F.lit(1))
+
+
+def _present(name: str, dtype) -> F.Column:
+    present = F.col(name).isNotNull()
+    if isinstance(dtype, T.StringType):
+        present = present & (F.col(name) != NOT_TESTED)
+    return present
+
+
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Per column: position, type, cells present (neither null nor 'None'), distinct encounters.
+
+    Each row is reduced to its key and a 50-bit mask of present cells; copies
+    of an encounter give the same mask, so removing duplicate (key, mask)
+    pairs counts every encounter once while shuffling two numbers per row
+    instead of the whole row.
+    """
+    masks = raw.select("encounter_id", _bitmask([_present(n, t) for n, t in RAW_COLUMNS]).alias("m")).distinct()
+    wide = masks.agg(F.count(F.lit(1)).alias("__rows"),
+                     *[F.sum(_bit("m", i)).alias(f"__c{i}") for i in range(len(RAW_COLUMNS))])
     entries = [F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
                         F.lit(type_name(dtype)).alias("data_type"),
-                        F.col(f"__c{i}").alias("non_null_count"),
+                        F.coalesce(F.col(f"__c{i}"), F.lit(0)).cast("long").alias("non_null_count"),
                         F.col("__rows").alias("row_count"))
                for i, (name, dtype) in enumerate(RAW_COLUMNS)]
     return wide.select(F.inline(F.array(*entries)))
 
 
-def missing_ranked(enc: DataFrame) -> DataFrame:
-    """Per column: cells null or 'None', and also '?'; ranked, non-zero only."""
-    types = dict(enc.dtypes)
-    aggs = []
-    for i, (name, _) in enumerate(RAW_COLUMNS):
-        if types[name] == "string":
-            before = is_missing(name, (NOT_TESTED,))
-            after = is_missing(name, (NOT_TESTED, PLACEHOLDER))
+def missing_ranked(raw: DataFrame) -> DataFrame:
+    """Per column: cells null or 'None', and also '?'; ranked, non-zero only.
+
+    Counted over distinct encounters with the same key-and-bitmask reduction
+    as ``column_profile``.
+    """
+    before, after = [], []
+    for name, dtype in RAW_COLUMNS:
+        if isinstance(dtype, T.StringType):
+            before.append(is_missing(name, (NOT_TESTED,)))
+            after.append(is_missing(name, (NOT_TESTED, PLACEHOLDER)))
         else:
-            before = after = F.col(name).isNull()
-        aggs += [_count_if(before).alias(f"__b{i}"), _count_if(after).alias(f"__a{i}")]
-    wide = enc.agg(*aggs)
-    entries = [F.struct(F.lit(name).alias("column_name"), F.col(f"__b{i}").alias("missing_before"),
-                        F.col(f"__a{i}").alias("missing_after"))
+            before.append(F.col(name).isNull())
+            after.append(F.col(name).isNull())
+    masks = raw.select("encounter_id", _bitmask(before).alias("b"), _bitmask(after).alias("a")).distinct()
+    n = len(RAW_COLUMNS)
+    wide = masks.agg(*[F.sum(_bit("b", i)).alias(f"__b{i}") for i in range(n)],
+                     *[F.sum(_bit("a", i)).alias(f"__a{i}") for i in range(n)])
+    entries = [F.struct(F.lit(name).alias("column_name"),
+                        F.coalesce(F.col(f"__b{i}"), F.lit(0)).cast("long").alias("missing_before"),
+                        F.coalesce(F.col(f"__a{i}"), F.lit(0)).cast("long").alias("missing_after"))
                for i, (name, _) in enumerate(RAW_COLUMNS)]
     return (wide.select(F.inline(F.array(*entries)))
             .where(F.col("missing_after") > 0)
@@ -200,11 +230,11 @@ def profile_meds_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_profile(distinct_encounters(read_encounters(spark, data_dir)))
+    return column_profile(read_encounters(spark, data_dir))
 
 
 def profile_missing_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_ranked(distinct_encounters(read_encounters(spark, data_dir)))
+    return missing_ranked(read_encounters(spark, data_dir))
 
 
 # --------------------------------------------------------------------------
