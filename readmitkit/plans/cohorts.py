@@ -40,7 +40,8 @@ def _rates(df: DataFrame, keys: list[str], **kw) -> DataFrame:
     return rate_table(df, keys, F.col("readmitted") == READMIT_30_VALUE, **kw)
 
 
-def total_visits(df_cols=None) -> F.Column:
+def total_visits() -> F.Column:
+    """Prior-year outpatient + inpatient + emergency visits; null if any is null."""
     return F.col("number_outpatient") + F.col("number_inpatient") + F.col("number_emergency")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from readmitkit.functions.codes import flag
 from readmitkit.functions.rounding import safe_fraction
 from readmitkit.operators.encoders import FirstDroppedOneHot
-from readmitkit.plans.cleaning import build_preprocessed, funnel_counts
+from readmitkit.plans.cleaning import build_preprocessed
 from readmitkit.schema import FEATURE_DRUGS
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.sinks import read_stored, replace_table
@@ -193,8 +193,7 @@ def prepare_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.select("stage", "row_count").unionByName(sizes)
 
 
-__all__ = ["add_features", "encoding_pipeline", "fit_encoding", "prepare_tables", "prepared",
-           "funnel_counts"]
+__all__ = ["add_features", "encoding_pipeline", "fit_encoding", "prepare_tables", "prepared"]
 
 
 # --------------------------------------------------------------------------
