@@ -151,16 +151,26 @@ def revised_readmission_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Hourly counts and late messages
 # --------------------------------------------------------------------------
 
+def as_utc_instant(column: str) -> F.Column:
+    """A stored wall-clock time (UTC, no zone) as an instant, whatever the session zone.
+
+    The microseconds since the zone-less epoch are taken directly, so no time
+    zone (and no daylight-saving gap) is involved.
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
+    return F.timestamp_micros(micros)
+
+
 def with_event_hour(revisions: DataFrame) -> DataFrame:
-    event = F.col("revised_at").cast("timestamp")
+    event = as_utc_instant("revised_at")
     hour = F.window(event, WINDOW)
-    late = F.col("received_at").cast("timestamp") > hour.end + F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
+    late = as_utc_instant("received_at") > hour.end + F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")
     return revisions.withColumns({"event_time": event, "__late": late})
 
 
 def late_messages(revisions: DataFrame) -> DataFrame:
-    delay = ((F.unix_micros(F.col("received_at").cast("timestamp"))
-              - F.unix_micros(F.col("revised_at").cast("timestamp"))) / F.lit(3600000000.0))
+    delay = ((F.unix_micros(as_utc_instant("received_at"))
+              - F.unix_micros(as_utc_instant("revised_at"))) / F.lit(3600000000.0))
     return (with_event_hour(revisions).where("__late")
             .select("revision_id", "encounter_id", "revised_at", "received_at", delay.alias("delay_hours")))
 

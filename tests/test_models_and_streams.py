@@ -54,3 +54,22 @@ def test_revision_stream_sets_aside_unknowns(spark, sf_medium):
     known_ids = spark.read.parquet(os.path.join(sf_medium, "encounters.parquet")).select("encounter_id")
     assert unknown.join(known_ids, "encounter_id", "left_semi").count() == 0
     assert current.groupBy("encounter_id").count().where("count > 1").count() == 0
+
+
+def test_hourly_counts_do_not_depend_on_the_session_time_zone(spark, sf_small, tmp_path):
+    from oracle import assert_same
+    from readmitkit.session import WORKSPACE_CONF
+    previous_tz = spark.conf.get("spark.sql.session.timeZone")
+    previous_ws = spark.conf.get(WORKSPACE_CONF, None)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set(WORKSPACE_CONF, str(tmp_path))
+        assert_same(revisions.revision_counts_hourly(spark, sf_small), sf_small,
+                    revisions.REVISION_COUNTS_HOURLY_SQL)
+        assert_same(revisions.late_revisions(spark, sf_small), sf_small, revisions.LATE_REVISIONS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous_tz)
+        if previous_ws is None:
+            spark.conf.unset(WORKSPACE_CONF)
+        else:
+            spark.conf.set(WORKSPACE_CONF, previous_ws)
