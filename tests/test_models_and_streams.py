@@ -4,6 +4,7 @@ their whole-feed results and by rerunning over the same input."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -73,3 +74,33 @@ def test_hourly_counts_do_not_depend_on_the_session_time_zone(spark, sf_small, t
             spark.conf.unset(WORKSPACE_CONF)
         else:
             spark.conf.set(WORKSPACE_CONF, previous_ws)
+
+
+def test_kpi_stream_survives_a_stop_between_batches(spark, sf_small, tmp_path):
+    from readmitkit.plans import warehouse
+    from readmitkit.schema import RAW_SCHEMA
+    from readmitkit.sources.tables import read_encounters
+
+    # The extract split into four files, each file one micro-batch; re-sent
+    # copies land in different files.
+    source = str(tmp_path / "incoming")
+    read_encounters(spark, sf_small).repartition(4).write.parquet(source)
+    folder = str(tmp_path / "kpi_stream")
+
+    def stream():
+        return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+
+    # First run: stop after the first batch.
+    first = (kpis.running_sums(stream()).writeStream.outputMode("complete")
+             .foreachBatch(lambda b, i: kpis.kpis_from_sums(b).write.mode("overwrite").parquet(folder + "/current"))
+             .option("checkpointLocation", folder + "/checkpoint").trigger(processingTime="0 seconds").start())
+    deadline = time.time() + 120
+    while first.lastProgress is None and time.time() < deadline:
+        time.sleep(0.5)
+    first.stop()
+    partial = spark.read.parquet(folder + "/current").collect()[0]["total_encounters"]
+    # Restart from the checkpoint and finish the feed.
+    final = kpis.run_kpi_stream(spark, stream(), folder).collect()
+    expected = warehouse.mart_readmission_kpis(spark, sf_small).collect()
+    assert partial <= final[0]["total_encounters"]
+    assert [tuple(r) for r in final] == [tuple(r) for r in expected]
