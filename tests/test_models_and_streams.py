@@ -95,8 +95,8 @@ def test_kpi_stream_survives_a_stop_between_batches(spark, sf_small, tmp_path):
              .foreachBatch(lambda b, i: kpis.kpis_from_sums(b).write.mode("overwrite").parquet(folder + "/current"))
              .option("checkpointLocation", folder + "/checkpoint").trigger(processingTime="0 seconds").start())
     deadline = time.time() + 120
-    while first.lastProgress is None and time.time() < deadline:
-        time.sleep(0.5)
+    while not os.path.exists(folder + "/current/_SUCCESS") and time.time() < deadline:
+        time.sleep(0.2)
     first.stop()
     partial = spark.read.parquet(folder + "/current").collect()[0]["total_encounters"]
     # Restart from the checkpoint and finish the feed.
