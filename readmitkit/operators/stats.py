@@ -35,8 +35,10 @@ def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
                     F.regr_sxx("b.v", "a.v").alias("sxx"),
                     F.regr_syy("b.v", "a.v").alias("syy"),
                     F.regr_sxy("b.v", "a.v").alias("sxy")))
-    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    # A column with itself is exactly 1 (the quotient could miss by one ulp).
+    corr = (F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0))
+            .when(defined, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
     upper = moments.select("col_a", "col_b", corr.alias("corr"))
     lower = (upper.where(F.col("col_a") != F.col("col_b"))
              .select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"))

@@ -158,3 +158,26 @@ def test_sketches_meet_their_bounds(spark, sf_medium):
     assert set(codes[codes > 0.02 * n].index) <= set(top.code)
     for r in top.itertuples():
         assert 0 <= r.count_est and abs(r.count_est - codes[r.code]) <= 0.005 * n
+
+
+def test_correlation_against_numpy(spark):
+    from readmitkit.operators.stats import pairwise_correlation
+    rng = np.random.default_rng(11)
+    n = 300
+    a = rng.normal(size=n)
+    b = 0.5 * a + rng.normal(size=n)
+    rows = []
+    for i in range(n):
+        rows.append((float(a[i]) if i % 7 else None, float(b[i]) if i % 5 else None, 3.0, float(i % 4)))
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in pairwise_correlation(df, ["a", "b", "c", "d"]).collect()}
+    assert len(got) == 16
+    pdf = pd.DataFrame(rows, columns=["a", "b", "c", "d"])
+    for (x, y), value in got.items():
+        both = pdf[[x, y]].dropna()
+        if both[x].std() == 0 or both[y].std() == 0:
+            assert value is None
+        else:
+            assert value == pytest.approx(np.corrcoef(both[x], both[y])[0, 1], abs=1e-12)
+        assert got[(y, x)] == value
+    assert got[("a", "a")] == 1.0 and got[("d", "d")] == 1.0
