@@ -174,10 +174,11 @@ def test_correlation_against_numpy(spark):
     assert len(got) == 16
     pdf = pd.DataFrame(rows, columns=["a", "b", "c", "d"])
     for (x, y), value in got.items():
-        both = pdf[[x, y]].dropna()
-        if both[x].std() == 0 or both[y].std() == 0:
+        keep = pdf[x].notna() & pdf[y].notna()
+        xs, ys = pdf.loc[keep, x].to_numpy(), pdf.loc[keep, y].to_numpy()
+        if xs.std() == 0 or ys.std() == 0:
             assert value is None
         else:
-            assert value == pytest.approx(np.corrcoef(both[x], both[y])[0, 1], abs=1e-12)
+            assert value == pytest.approx(np.corrcoef(xs, ys)[0, 1], abs=1e-12)
         assert got[(y, x)] == value
     assert got[("a", "a")] == 1.0 and got[("d", "d")] == 1.0
