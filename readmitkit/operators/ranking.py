@@ -7,30 +7,56 @@ example all scores of one model, or all rows of one class) into one task.
 
 ``running_totals`` avoids that with range buckets:
 
-1. per group, approximate quantiles of the ordering column give bucket
-   bounds (a bounded-memory sketch; the bounds only affect balance, never
-   the result);
+1. approximate quantiles of the ordering column give range-bucket bounds
+   (a bounded-memory sketch; the bounds only affect balance, never the
+   result), with more buckets for more rows;
 2. per (group, bucket), totals are summed - a table of at most
    groups x buckets rows;
 3. a window over that small table turns bucket totals into bucket offsets;
 4. inside each (group, bucket) a window adds the running total of the rows
    before, and the offset of the bucket is added.
 
-Each window partition then holds about 1/buckets of a group.  Rows that
-compare equal always land in the same bucket.
+Each window partition then holds about ``ROWS_PER_BUCKET`` rows.  Rows
+that compare equal always land in the same bucket.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-QUANTILE_ACCURACY = 10000
+MIN_BUCKETS = 64
+MAX_BUCKETS = 65536
+ROWS_PER_BUCKET = 200_000
+
+
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Enough buckets that one holds about ``rows_per_bucket`` rows."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
+
+
+def range_buckets(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
+    """Add ``__bucket``: the index of the value range (from global quantiles) holding ``order_col``.
+
+    The bounds are ``buckets - 1`` approximate quantiles (a bounded-memory
+    sketch, collected as a short list of numbers); a binary search assigns
+    each row.  Equal values always get the same bucket.
+    """
+    if buckets is None:
+        buckets = bucket_count(df.count())
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.stat.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if probs else []
+    splits = [float("-inf"), *sorted({float(b) for b in bounds if b is not None}), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="__x", outputCol="__bucket_d", handleInvalid="keep")
+    with_x = df.withColumn("__x", F.col(order_col).cast("double"))
+    return (bucketizer.transform(with_x)
+            .withColumn("__bucket", F.col("__bucket_d").cast("int"))
+            .drop("__x", "__bucket_d"))
 
 
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str],
-                   buckets: int = DEFAULT_BUCKETS, prefix: str = "before_",
+                   buckets: int | None = None, prefix: str = "before_",
                    tie_breakers: list[str] | None = None) -> DataFrame:
     """Add ``before_<v>``: the total of ``v`` over rows of the same group that
     sort strictly before the row.
@@ -38,16 +64,11 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
     Rows sort by ``order_col`` (numeric, not null).  Without
     ``tie_breakers`` rows with equal ``order_col`` get the same totals; with
     them, rows sort by ``(order_col, *tie_breakers)``, which must then be
-    unique within a group, and every row gets its own rank.
+    unique within a group, and every row gets its own rank.  The number of
+    range buckets grows with the row count unless ``buckets`` is given.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), probs, QUANTILE_ACCURACY).alias("__bounds"))
     x = F.col(order_col).cast("double")
-    with_bucket = (df.join(bounds, on=group_cols, how="inner") if group_cols
-                   else _attach_single(df, bounds))
-    with_bucket = with_bucket.withColumn(
-        "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b < x))).drop("__bounds")
+    with_bucket = range_buckets(df, order_col, buckets)
 
     keys = [*group_cols, "__bucket"]
     totals = with_bucket.groupBy(*keys).agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
@@ -56,14 +77,14 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
     offsets = totals.select(*keys, *[F.coalesce(F.sum(f"__t_{v}").over(by_bucket), F.lit(0))
                                      .alias(f"__o_{v}") for v in value_cols])
 
-    # Within a bucket: total of the rows with a strictly smaller order value.
-    # Both frames share one partitioning and ordering, so they are computed
-    # by a single window operator: (rows up to and including ties) - (ties).
+    # Within a bucket: total of the rows that sort strictly before.
     if tie_breakers:
         before = Window.partitionBy(*keys).orderBy(x, *tie_breakers).rowsBetween(
             Window.unboundedPreceding, -1)
         within = [F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"__w_{v}") for v in value_cols]
     else:
+        # Both frames share one partitioning and ordering, so they are
+        # computed by a single window operator: (up to and including ties) - (ties).
         ordered = Window.partitionBy(*keys).orderBy(x)
         upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
         ties = ordered.rangeBetween(0, 0)
@@ -90,7 +111,7 @@ def score_counts(scored: DataFrame, group_col: str, score_col: str, label_col: s
 
 
 def exact_auc(scored: DataFrame, group_col: str = "model", score_col: str = "score",
-              label_col: str = "y", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              label_col: str = "y", buckets: int | None = None) -> DataFrame:
     """``(group, n_pos, n_neg, auc)``: exact area under the ROC curve.
 
     auc = P(score of a positive > score of a negative), ties counting one
@@ -110,7 +131,7 @@ def exact_auc(scored: DataFrame, group_col: str = "model", score_col: str = "sco
 
 
 def roc_points(scored: DataFrame, group_col: str = "model", score_col: str = "score",
-               label_col: str = "y", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               label_col: str = "y", buckets: int | None = None) -> DataFrame:
     """``(group, threshold, fpr, tpr)`` at every distinct score, plus the origin.
 
     At threshold s, fpr and tpr count the rows with score >= s.
