@@ -149,20 +149,23 @@ def build_preprocessed(spark: SparkSession, raw: DataFrame, folder: str, keep_ke
                        top_n: int = TOP_SPECIALTIES) -> DataFrame:
     """Store the cleaned rows once, fit the collapse on them, store the result.
 
-    Returns the stored preprocessed table (with the key when ``keep_key``).
-    The fitted specialty collapse is saved as ``specialty_collapse`` and the
-    funnel counts as the table ``cleaning_funnel``, next to it.
+    The table ``preprocessed`` always keeps the kept ``encounter_id`` (later
+    steps refer to rows by it).  With ``keep_key`` it is returned; without,
+    the 44-column table is also stored as ``preprocessed_encounters`` and
+    that is returned.  The fitted specialty collapse is saved as
+    ``specialty_collapse`` and the funnel counts as ``cleaning_funnel``.
     """
     replace_table(patient_rows(raw, keep_key=True), folder, "patient_rows")
     rows = read_stored(spark, folder, "patient_rows")
     model = fit_specialty_collapse(rows, top_n)
     model.write().overwrite().save(path_in(folder, "specialty_collapse"))
-    final = model.transform(rows)
-    if not keep_key:
-        final = final.drop("encounter_id")
-    replace_table(final, folder, "preprocessed")
+    replace_table(model.transform(rows), folder, "preprocessed")
     replace_table(funnel_counts(raw).coalesce(1), folder, "cleaning_funnel")
-    return read_stored(spark, folder, "preprocessed")
+    keyed = read_stored(spark, folder, "preprocessed")
+    if keep_key:
+        return keyed
+    replace_table(keyed.drop("encounter_id"), folder, "preprocessed_encounters")
+    return read_stored(spark, folder, "preprocessed_encounters")
 
 
 def _folder(spark: SparkSession, data_dir: str) -> str:
