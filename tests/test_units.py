@@ -258,3 +258,12 @@ def test_csv_round_trip_and_missing_modes(spark, sf_small, tmp_path):
 def test_drop_identifiers(spark):
     df = spark.createDataFrame([(1, 2, "x")], "encounter_id long, patient_nbr long, race string")
     assert cleaning.drop_identifiers(df).columns == ["patient_nbr", "race"]
+
+
+def test_lookup_sections_by_header_lines(spark, sf_small):
+    from readmitkit.sources.lookup import detect_section_starts, read_code_lookup
+    from readmitkit.sources.tables import read_table
+    assert detect_section_starts(read_table(spark, sf_small, "id_mapping")) == (10, 42)
+    fixed = read_code_lookup(spark, sf_small)
+    detected = read_code_lookup(spark, sf_small, detect_headers=True)
+    assert fixed.exceptAll(detected).count() == 0 and detected.exceptAll(fixed).count() == 0
