@@ -32,6 +32,10 @@ def test_small_training_run_learns_and_reloads(spark, sf_medium):
     n_test = split.where("split = 'test'").count()
     assert n_test == -(-split.count() * 2 // 10)
     assert preds.groupBy("model").count().where(F.col("count") != n_test).count() == 0
+    model_ready_path = path_in(workspace_dir(spark, sf_medium), "prepared", "model_ready")
+    reloads = {r["artefact"]: r["identical"] for r in modeling.reload_check(spark, folder, model_ready_path).collect()}
+    assert reloads == {"best_model": True, "scaler": True, "logistic_regression": True,
+                       "random_forest": True, "gradient_boosting": True}
     forest = PipelineModel.load(path_in(folder, "random_forest"))
     importances = forest.stages[-1].featureImportances.toArray()
     assert abs(importances.sum() - 1.0) < 1e-6 and (importances >= 0).all()
