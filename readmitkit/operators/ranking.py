@@ -26,6 +26,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readmitkit.session import checkpoint_dir
+
 MIN_BUCKETS = 64
 MAX_BUCKETS = 65536
 ROWS_PER_BUCKET = 200_000
@@ -102,6 +104,14 @@ def _attach_single(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return left.join(right, on="__all", how="inner").drop("__all")
 
 
+def _stored_counts(counts: DataFrame) -> DataFrame:
+    """Checkpoint the per-score counts: ranking reads them three times (row
+    count, bucket bounds, totals), and each read would otherwise redo the
+    join and aggregation that produced them."""
+    checkpoint_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def score_counts(scored: DataFrame, group_col: str, score_col: str, label_col: str) -> DataFrame:
     """``(group, score, pos, neg)``: labelled rows counted per distinct score."""
     y = F.col(label_col)
@@ -118,7 +128,7 @@ def exact_auc(scored: DataFrame, group_col: str = "model", score_col: str = "sco
     half, computed as a rank sum over distinct scores; null when a class is
     empty.  The numerator is summed in exact decimal arithmetic.
     """
-    counts = score_counts(scored, group_col, score_col, label_col)
+    counts = _stored_counts(score_counts(scored, group_col, score_col, label_col))
     ranked = running_totals(counts, [group_col], score_col, ["neg"], buckets)
     term = (F.col("pos").cast("decimal(38,0)")
             * (F.lit(2) * F.col("before_neg") + F.col("neg")).cast("decimal(38,0)"))
@@ -136,7 +146,7 @@ def roc_points(scored: DataFrame, group_col: str = "model", score_col: str = "sc
 
     At threshold s, fpr and tpr count the rows with score >= s.
     """
-    counts = score_counts(scored, group_col, score_col, label_col)
+    counts = _stored_counts(score_counts(scored, group_col, score_col, label_col))
     ranked = running_totals(counts, [group_col], score_col, ["pos", "neg"], buckets)
     totals = counts.groupBy(group_col).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     pts = ranked.join(totals, on=group_col, how="inner")
