@@ -182,3 +182,13 @@ def test_correlation_against_numpy(spark):
             assert value == pytest.approx(np.corrcoef(xs, ys)[0, 1], abs=1e-12)
         assert got[(y, x)] == value
     assert got[("a", "a")] == 1.0 and got[("d", "d")] == 1.0
+
+
+def test_merging_the_same_extract_twice_is_idempotent(spark, sf_small):
+    from readmitkit.sources.tables import read_encounters, read_table
+    lines = read_table(spark, sf_small, "extract_lines")
+    delivered = good_rows(parse_extract_lines(lines))
+    once = ingest.merge(read_encounters(spark, sf_small), delivered)
+    twice = ingest.merge(once, delivered)
+    assert once.count() == once.select("encounter_id").distinct().count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
