@@ -115,13 +115,20 @@ def build_current(spark: SparkSession, raw: DataFrame, revisions_table: DataFram
     """
     encounters = raw.dropDuplicates(["encounter_id"])
     applied = apply_states(encounters, latest_states(spark, folder))
-    replace_table(applied, folder, "applied_encounters", partition_by=["status"])
-    stored = read_stored(spark, folder, "applied_encounters")
-    replace_table(stored.where(F.col("status") == "current").select(*RAW_NAMES), folder, "current_encounters")
+    # One write: the current table is the status=current partition of
+    # ``encounters_by_status`` (read with partition pruning).
+    replace_table(applied, folder, "encounters_by_status", partition_by=["status"])
+    stored = read_stored(spark, folder, "encounters_by_status")
     unknown = stored.where(F.col("status") == "unknown").select("encounter_id")
     unknown_messages = revisions_table.join(unknown, on="encounter_id", how="left_semi").distinct()
     replace_table(unknown_messages, folder, "unknown_encounters")
-    return read_stored(spark, folder, "current_encounters")
+    return current_encounters(spark, folder)
+
+
+def current_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """The current encounter table kept by the correction stream under ``folder``."""
+    return (read_stored(spark, folder, "encounters_by_status")
+            .where(F.col("status") == "current").select(*RAW_NAMES))
 
 
 def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
