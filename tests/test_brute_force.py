@@ -192,3 +192,16 @@ def test_merging_the_same_extract_twice_is_idempotent(spark, sf_small):
     twice = ingest.merge(once, delivered)
     assert once.count() == once.select("encounter_id").distinct().count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_ingest_rerun_gives_the_same_tables(spark, sf_small, tmp_path):
+    from readmitkit.sources.tables import read_table
+    lines = read_table(spark, sf_small, "extract_lines")
+    folder = str(tmp_path / "ingest")
+    first = ingest.ingest(spark, lines, folder).collect()
+    bad_first = spark.read.parquet(folder + "/extract_quarantine").collect()
+    second = ingest.ingest(spark, lines, folder).collect()
+    bad_second = spark.read.parquet(folder + "/extract_quarantine").collect()
+    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+    assert sorted(map(tuple, bad_first)) == sorted(map(tuple, bad_second))
+    assert len(first) + len(bad_first) == lines.where("line_no > 1 and trim(line) <> ''").count()
