@@ -98,12 +98,6 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_c
         *[(F.col(f"__o_{v}") + F.col(f"__w_{v}")).alias(f"{prefix}{v}") for v in value_cols])
 
 
-def _attach_single(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    left = df.withColumn("__all", F.lit(1))
-    right = F.broadcast(one_row.withColumn("__all", F.lit(1)))
-    return left.join(right, on="__all", how="inner").drop("__all")
-
-
 def _stored_counts(counts: DataFrame) -> DataFrame:
     """Checkpoint the per-score counts: ranking reads them three times (row
     count, bucket bounds, totals), and each read would otherwise redo the
