@@ -145,6 +145,21 @@ def funnel_counts(raw: DataFrame) -> DataFrame:
     return stages
 
 
+def funnel_from_stored(raw: DataFrame, kept_rows: DataFrame) -> DataFrame:
+    """The funnel when the kept, gender-filtered rows are already stored:
+    one narrow aggregation over the extract plus a count of the stored rows."""
+    distinct = raw.agg(F.count_distinct("encounter_id").alias("loaded"),
+                       F.count_distinct("patient_nbr").alias("patients"))
+    kept = kept_rows.agg(F.count(F.lit(1)).alias("kept"))
+    both = distinct.withColumn("__k", F.lit(1)).join(F.broadcast(kept.withColumn("__k", F.lit(1))), "__k")
+    return both.select(F.inline(F.array(
+        F.struct(F.lit("loaded").alias("stage"), F.col("loaded").alias("row_count")),
+        F.struct(F.lit("after_dedup").alias("stage"), F.col("patients").alias("row_count")),
+        F.struct(F.lit("after_gender_filter").alias("stage"), F.col("kept").alias("row_count")),
+        F.struct(F.lit("final").alias("stage"), F.col("kept").alias("row_count")),
+    )))
+
+
 def build_preprocessed(spark: SparkSession, raw: DataFrame, folder: str, keep_key: bool = True,
                        top_n: int = TOP_SPECIALTIES) -> DataFrame:
     """Store the cleaned rows once, fit the collapse on them, store the result.
@@ -160,7 +175,7 @@ def build_preprocessed(spark: SparkSession, raw: DataFrame, folder: str, keep_ke
     model = fit_specialty_collapse(rows, top_n)
     model.write().overwrite().save(path_in(folder, "specialty_collapse"))
     replace_table(model.transform(rows), folder, "preprocessed")
-    replace_table(funnel_counts(raw).coalesce(1), folder, "cleaning_funnel")
+    replace_table(funnel_from_stored(raw, rows).coalesce(1), folder, "cleaning_funnel")
     keyed = read_stored(spark, folder, "preprocessed")
     if keep_key:
         return keyed
