@@ -267,3 +267,30 @@ def test_lookup_sections_by_header_lines(spark, sf_small):
     fixed = read_code_lookup(spark, sf_small)
     detected = read_code_lookup(spark, sf_small, detect_headers=True)
     assert fixed.exceptAll(detected).count() == 0 and detected.exceptAll(fixed).count() == 0
+
+
+def test_correction_states_follow_event_time_not_arrival(spark):
+    import datetime as dt
+    from readmitkit.streaming.revisions import encounter_states
+    from readmitkit.streaming.sources import REVISION_SCHEMA
+
+    def t(h):
+        return dt.datetime(2024, 1, 1, h)
+
+    # Made-up correction messages for the test, listed in arrival order.
+    rows = [
+        (1, 100, "ADT", "correct", t(5), t(6), "NO", None, 3, None, None),
+        (2, 100, "EHR", " Correct ", t(2), t(9), "<30", 7, 4, "428", None),   # late, earlier event
+        (2, 100, "EHR", " Correct ", t(2), t(9), "<30", 7, 4, "428", None),   # sent again
+        (3, 200, "ADT", "VOID", t(1), t(2), None, None, None, None, None),
+        (4, 200, "ADT", "correct", t(3), t(4), ">30", None, None, None, None),  # after a void
+        (5, 300, "ADT", "cancel", t(1), t(2), "<30", None, None, None, None),   # unknown action
+        (6, 100, "ADT", "correct", t(5), t(7), None, None, 9, None, None),      # same time, higher id
+    ]
+    states = {r["encounter_id"]: r for r in encounter_states(
+        spark.createDataFrame(rows, REVISION_SCHEMA)).collect()}
+    assert set(states) == {100, 200}
+    e = states[100]
+    assert (e["voided"], e["readmitted"], e["discharge_disposition_id"], e["time_in_hospital"], e["diag_1"]) == \
+        (0, "NO", 7, 9, "428")
+    assert states[200]["voided"] == 1
