@@ -294,3 +294,21 @@ def test_correction_states_follow_event_time_not_arrival(spark):
     assert (e["voided"], e["readmitted"], e["discharge_disposition_id"], e["time_in_hospital"], e["diag_1"]) == \
         (0, "NO", 7, 9, "428")
     assert states[200]["voided"] == 1
+
+
+def test_lateness_boundary_of_hourly_windows(spark):
+    import datetime as dt
+    from readmitkit.streaming.revisions import hourly_counts, late_messages, with_event_hour
+    from readmitkit.streaming.sources import REVISION_SCHEMA
+
+    event = dt.datetime(2024, 3, 10, 2, 30)            # hour [02:00, 03:00)
+    limit = dt.datetime(2024, 3, 11, 3, 0)             # end of the hour + 24 h
+    # Made-up messages for the test.
+    rows = [(1, 10, "adt ", "correct", event, limit, None, None, None, None, None),
+            (2, 10, "ADT", "void", event, limit + dt.timedelta(microseconds=1), None, None, None, None, None)]
+    df = spark.createDataFrame(rows, REVISION_SCHEMA)
+    counted = hourly_counts(with_event_hour(df)).collect()
+    assert [(r["source"], r["revisions"], r["voids"]) for r in counted] == [("ADT", 1, 0)]
+    late = late_messages(df).collect()
+    assert [r["revision_id"] for r in late] == [2]
+    assert abs(late[0]["delay_hours"] - (24.5 + 1e-6 / 3600)) < 1e-9
