@@ -205,3 +205,20 @@ def test_ingest_rerun_gives_the_same_tables(spark, sf_small, tmp_path):
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     assert sorted(map(tuple, bad_first)) == sorted(map(tuple, bad_second))
     assert len(first) + len(bad_first) == lines.where("line_no > 1 and trim(line) <> ''").count()
+
+
+def test_heavy_hitters_on_a_skewed_column(spark):
+    rng = random.Random(9)
+    # Made-up codes for the test: one code holds a third of the rows, a few
+    # are frequent, the rest form a long tail.
+    codes = ["428"] * 3000 + [f"h{i}" for i in range(5) for _ in range(400)]
+    codes += [f"t{rng.randint(0, 3000)}" for _ in range(4000)]
+    rng.shuffle(codes)
+    df = spark.createDataFrame([(c,) for c in codes], "diag_1 string").repartition(6)
+    k = 50
+    got = {r["code"]: r["count_est"] for r in approx.heavy_hitters(df, "diag_1", k=k, top=20).collect()}
+    truth = pd.Series(codes).value_counts()
+    n = len(codes)
+    assert {"428", "h0", "h1", "h2", "h3", "h4"} <= set(got)
+    for code, est in got.items():
+        assert 0 <= est <= truth[code] and truth[code] - est <= n / (k + 1)
