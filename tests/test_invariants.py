@@ -56,3 +56,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     rates_a = rate_table(raw.distinct(), ["age"], F.col("readmitted") == "<30")
     rates_b = rate_table(reshuffled.distinct(), ["age"], F.col("readmitted") == "<30")
     assert rates_a.exceptAll(rates_b).count() == 0
+
+
+def test_hot_patient_is_reduced_by_aggregation(spark):
+    # Made-up encounters for the test: patient 0 holds a third of the rows.
+    rows = [(i, 0 if i % 3 == 0 else i, (i * 7) % 15 or None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "encounter_id long, patient_nbr long, time_in_hospital int").repartition(8)
+    from readmitkit.plans.cleaning import longest_stay_per_patient
+    kept = longest_stay_per_patient(df, ["encounter_id", "time_in_hospital"])
+    plan = _plan(kept)
+    assert "Window" not in plan and "partial_max_by" in plan
+    hot = [r for r in rows if r[1] == 0]
+    best = max(hot, key=lambda r: (r[2] is not None, r[2] or 0, -r[0]))
+    got = {r["patient_nbr"]: r["encounter_id"] for r in kept.collect()}
+    assert got[0] == best[0] and len(got) == len({r[1] for r in rows})
