@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readmitkit.llm import bpe, language, quality, simhash, token_counts
+from readmitkit.llm import bpe, language, passages, quality, simhash, token_counts
 from readmitkit.sources.tables import read_table
 
 
@@ -41,3 +41,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and their decoded bytes, as digests."""
     return bpe.round_trip_digests(read_table(spark, data_dir, "documents"),
                                   tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    return passages.without_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
