@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readmitkit.llm import bpe, language, passages, quality, simhash, token_counts
+from readmitkit.llm import archives, bpe, decontamination, language, passages, quality, simhash, token_counts
 from readmitkit.sources.tables import read_table
 
 
@@ -46,3 +46,14 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur elsewhere too."""
     return passages.without_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and list the records as they are read back from the archives."""
+    return archives.archive_and_read_back(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, exactly or with few changed words."""
+    return decontamination.contaminated_documents(read_table(spark, data_dir, "documents"),
+                                                  read_table(spark, data_dir, "benchmark"))
