@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readmitkit.llm import archives, bpe, decontamination, language, passages, quality, simhash, token_counts
+from readmitkit.llm import (
+    archives,
+    bpe,
+    decontamination,
+    language,
+    passages,
+    personal_data,
+    quality,
+    simhash,
+    token_counts,
+)
 from readmitkit.sources.tables import read_table
 
 
@@ -57,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in the documents, exactly or with few changed words."""
     return decontamination.contaminated_documents(read_table(spark, data_dir, "documents"),
                                                   read_table(spark, data_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and spans."""
+    return personal_data.personal_data(read_table(spark, data_dir, "documents"))
