@@ -11,6 +11,7 @@ from readmitkit.llm import (
     bpe,
     decontamination,
     language,
+    language_model,
     passages,
     personal_data,
     quality,
@@ -72,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts and spans."""
     return personal_data.personal_data(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model of the training documents."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))
