@@ -116,7 +116,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
-            trusted = (batch["trusted"].fillna(False)).to_numpy(dtype=bool)
+            trusted = batch["trusted"].to_numpy(dtype=bool)
             for first, block in text_blocks(batch["text"]):
                 words = Words(block)
                 bucket, text = ngram_buckets(words, words.hashes())
@@ -125,7 +125,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         found = np.flatnonzero(total[0])
         yield pd.DataFrame({"bucket": found, "raw": total[0, found], "trusted": total[1, found]})
 
-    counts = (marked.select("text", F.expr("quality = 1 and fits").alias("trusted"))
+    counts = (marked.select("text", F.expr("coalesce(quality = 1 and fits, false)").alias("trusted"))
               .mapInPandas(counted, "bucket long, raw long, trusted long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
               .toPandas())
