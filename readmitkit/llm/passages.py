@@ -33,38 +33,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readmitkit.llm.words import Words, mix, text_blocks, windows_within
+from readmitkit.session import checkpoint_dir
 
-GRAM_WORDS = 12
+GRAM_WORDS = 24
 SKETCH_ROWS = 2
 LARGEST_SKETCH_BITS = 29
 SEGMENT_BITS = 20
 RUN_LENGTH = 60
-_STEP = 0xA24BAED4963EE407 | 1
-_BACK = pow(_STEP, -1, 1 << 64)
+_STEP = 0xA24BAED4963EE407
+_PLACE = np.uint64((1 << 26) - 1)  # bits that hold a word's place in a block of texts
+_tables: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    if len(_tables.get(base, ())) < n:
+        steps = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        steps[0] = 1
+        _tables[base] = np.cumprod(steps)
+    return _tables[base][:n]
 
 
 def sequence_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` consecutive word hashes."""
     if len(hashes) < size:
         return np.zeros(0, dtype=np.uint64)
-    one = np.ones(1, np.uint64)
-    forth, back = (np.cumprod(np.concatenate([one, np.full(len(hashes), x, np.uint64)]))
-                   for x in (_STEP, _BACK))
+    forth, back = (_powers(x, len(hashes) + 1) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * forth[:-1])])
     return mix((total[size:] - total[:-size]) * back[:len(total) - size])
 
 
 def first_minimum(values: np.ndarray, size: int) -> np.ndarray:
-    """Position of the least of each ``size`` consecutive values, the first one of equals."""
-    place, step = np.arange(len(values)), 1
-
-    def lesser(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(values[a] <= values[b], a, b)
+    """Position of the least of each ``size`` consecutive values, the first one of equals.
 
+    Values are compared by their high bits; a position takes the low ones.
+    """
+    least, step = values & ~_PLACE | np.arange(len(values), dtype=np.uint64), 1
     while 2 * step <= size:
-        place = lesser(place[:-step], place[step:])
+        least = np.minimum(least[:-step], least[step:])
         step *= 2
-    return lesser(place[:len(place) - size + step], place[size - step:])
+    least = np.minimum(least[:len(least) - size + step], least[size - step:])
+    return (least & _PLACE).astype(np.int64)
 
 
 class Runs:
@@ -183,12 +191,17 @@ def _candidate_runs(batches: Iterator[pa.RecordBatch], window: int, sketch: Sket
             offsets = np.concatenate([[0], np.cumsum(lengths)])
             chosen = np.arange(offsets[-1]) + np.repeat(runs.first[kept] - offsets[:-1], lengths)
             rows = pa.array(runs.text[kept] + first)
+            windows = runs.windows[chosen]
+            # Equal runs have equal sums of their windows' hashes, each mixed with its place.
+            place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(windows + place.astype(np.uint64)))])
             yield pa.RecordBatch.from_arrays([
                 ids.take(rows), marks.take(rows), pa.array(runs.start[kept].astype(np.int64)),
                 pa.array(runs.key[kept].view(np.int64)),
+                pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                         pa.array(runs.windows[chosen].view(np.int64)))],
-                ["doc_id", "mark", "start", "gram", "windows"])
+                                         pa.array(windows.view(np.int64)))],
+                ["doc_id", "mark", "start", "gram", "run", "windows"])
 
 
 def _kept_words(text: bytes | None, places: list | None, window: int) -> tuple[int, int, bytes]:
@@ -211,18 +224,18 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     Returns one row per text with any, and an array ``places``: a word
     position and a bit for each window from there on that is repeated.
     """
+    checkpoint_dir(docs.sparkSession)
     sketch = docs.sparkSession.sparkContext.broadcast(build_sketch(docs.select("text"), window))
     runs = docs.select("doc_id", "mark", "text").mapInArrow(
         lambda batches: _candidate_runs(batches, window, sketch.value),
-        "doc_id long, mark long, start long, gram long, windows array<long>")
-    run = F.xxhash64("windows").alias("run")
-    distinct = runs.groupBy("gram", "windows").agg(F.count("*").alias("n"))
-    single = distinct.select("gram", run, "n", F.posexplode("windows").alias("place", "window"))
+        "doc_id long, mark long, start long, gram long, run long, windows array<long>").checkpoint()
+    distinct = runs.groupBy("gram", "run", "windows").agg(F.count("*").alias("n"))
+    single = distinct.select("gram", "run", "n", F.posexplode("windows").alias("place", "window"))
     again = (single.groupBy("gram", "window")
              .agg(F.sum("n").alias("n")).where("n > 1").select("gram", "window"))
     bits = (single.join(again, ["gram", "window"]).groupBy("gram", "run")
             .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
-    return (runs.select("doc_id", "mark", "start", "gram", run).join(bits, ["gram", "run"])
+    return (runs.select("doc_id", "mark", "start", "gram", "run").join(bits, ["gram", "run"])
             .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "bits")).alias("places")))
 
 
