@@ -10,8 +10,8 @@ probabilities after a word never sum to more than one, apart from the filter's
 rare false hits.
 
 The filter goes to every worker, so its size is bounded: it holds the words
-that make up at least 2**-20 of all tokens, and their pairs that make up at
-least 2**-22.  There can't be more than 2**20 and 2**22 of them in a corpus of
+that make up at least 2**-20 of all tokens, and the pairs that make up at
+least 2**-18.  There can't be more than 2**20 and 2**18 of them in a corpus of
 any size.  All tokens are counted, and words outside the filter share what is
 left.  The exact counts of the plain unigram score are joined, never broadcast,
 but for the same bounded set of frequent words.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from readmitkit.llm.words import Words, mix, text_blocks
 from readmitkit.session import checkpoint_dir
 
-WORD_SHARE, PAIR_SHARE = 20, 22
+WORD_SHARE, PAIR_SHARE = 20, 18
 RATIO = 1.25
 DISCOUNT = 0.75
 BITS_PER_ENTRY = 16
@@ -185,16 +185,20 @@ def learn_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     words = frequent["key"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
     words, word_counts = words[order], frequent["n"].to_numpy(dtype=np.int64)[order]
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+    least_pair = max(1, tokens >> PAIR_SHARE)
+    # A pair is as rare as its rarer word at least, so only pairs of these words are counted.
+    shared = texts.sparkSession.sparkContext.broadcast((words, word_counts >= least_pair))
 
     def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        place = _places(shared.value, tokens)
-        first = _places(shared.value, np.array([END]))
+        words, common = shared.value
+        place = _places(words, tokens)
+        place = np.where(common[place], place, -1) if len(words) else place
+        first = _places(words, np.array([END]))
         before = np.concatenate([first, place[:-1]])
         both = (before >= 0) & (place >= 0)
         return (before[both] << WORD_SHARE + 1 | place[both]).astype(np.uint64)
 
-    pairs = _counted(texts, pairs_of).where(F.col("n") >= max(1, tokens >> PAIR_SHARE)).toPandas()
+    pairs = _counted(texts, pairs_of).where(F.col("n") >= least_pair).toPandas()
     model = LanguageModel(words, word_counts, pairs["key"].to_numpy(dtype=np.int64),
                           pairs["n"].to_numpy(dtype=np.int64), tokens, types)
     return model, counts
