@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OTHER = "Other"
-MAX_LEVELS = 1000
 
 
 class _HasColumns(Params):
@@ -90,10 +89,6 @@ class RareValueCollapserModel(Model, _CollapserParams, DefaultParamsReadable, De
 
 # ---------------------------------------------------------------------------
 
-class _OneHotParams(_HasColumns):
-    maxLevels = Param(Params._dummy(), "maxLevels", "largest number of levels per column",
-                      TypeConverters.toInt)
-
 
 def dummy_names(column: str, levels: list[str]) -> list[str]:
     """Names ``<column>_<level>``; a name equal to an earlier one apart from
@@ -111,27 +106,22 @@ def dummy_names(column: str, levels: list[str]) -> list[str]:
     return names
 
 
-class FirstDroppedOneHot(Estimator, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
+class FirstDroppedOneHot(Estimator, _HasColumns, DefaultParamsReadable, DefaultParamsWritable):
     """Fit the sorted level list of each column in one aggregation."""
 
     @keyword_only
-    def __init__(self, inputCols: list[str] | None = None, maxLevels: int = MAX_LEVELS):
+    def __init__(self, inputCols: list[str] | None = None):
         super().__init__()
-        self._setDefault(inputCols=[], maxLevels=MAX_LEVELS)
+        self._setDefault(inputCols=[])
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "FirstDroppedOneHotModel":
         cols = self.getInputCols()
-        cap = self.getOrDefault(self.maxLevels)
         # Distinct values per column, gathered as (column, value) pairs by one
-        # aggregation; the number of pairs is checked before collecting.
+        # aggregation.  Each becomes a column of the result.
         pairs = dataset.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
             for c in cols]))).where(F.col("value").isNotNull()).distinct()
-        counts = pairs.groupBy("column").count().collect()
-        too_many = [r["column"] for r in counts if r["count"] > cap]
-        if too_many:
-            raise ValueError(f"more than {cap} levels in {too_many}")
         rows = pairs.collect()
         levels: dict[str, list[str]] = {c: [] for c in cols}
         for r in rows:
@@ -141,14 +131,14 @@ class FirstDroppedOneHot(Estimator, _OneHotParams, DefaultParamsReadable, Defaul
         return FirstDroppedOneHotModel(inputCols=cols, levelsJson=json.dumps(levels))
 
 
-class FirstDroppedOneHotModel(Model, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
+class FirstDroppedOneHotModel(Model, _HasColumns, DefaultParamsReadable, DefaultParamsWritable):
     levelsJson = Param(Params._dummy(), "levelsJson", "sorted levels per column, as JSON",
                        TypeConverters.toString)
 
     @keyword_only
     def __init__(self, inputCols: list[str] | None = None, levelsJson: str = "{}"):
         super().__init__()
-        self._setDefault(inputCols=[], levelsJson="{}", maxLevels=MAX_LEVELS)
+        self._setDefault(inputCols=[], levelsJson="{}")
         self._set(**self._input_kwargs)
 
     def levels(self) -> dict[str, list[str]]:

@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 from readmitkit.session import checkpoint_dir
 
 MIN_BUCKETS = 64
-MAX_BUCKETS = 65536
 ROWS_PER_BUCKET = 200_000
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Enough buckets that one holds about ``rows_per_bucket`` rows."""
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
+    return max(MIN_BUCKETS, -(-rows // rows_per_bucket))
 
 
 def range_buckets(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:

@@ -183,18 +183,14 @@ def build_preprocessed(spark: SparkSession, raw: DataFrame, folder: str, keep_ke
     return read_stored(spark, folder, "preprocessed_encounters")
 
 
-def _folder(spark: SparkSession, data_dir: str) -> str:
-    return path_in(workspace_dir(spark, data_dir), "prepared")
-
-
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
 
 def preprocess_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the preprocessed table (44 columns) and its funnel; return the table."""
-    return build_preprocessed(spark, read_encounters(spark, data_dir), _folder(spark, data_dir),
-                              keep_key=False)
+    folder = path_in(workspace_dir(spark, data_dir), "preprocessed_only")
+    return build_preprocessed(spark, read_encounters(spark, data_dir), folder, keep_key=False)
 
 
 def dedup_longest_stay(spark: SparkSession, data_dir: str) -> DataFrame:

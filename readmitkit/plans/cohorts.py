@@ -235,19 +235,6 @@ RATE_BY_UTILIZATION_TIER_SQL = _rate_sql(
 _X = "TRY_CAST(diag_1 AS DOUBLE)"
 _NUM = "regexp_full_match(diag_1, '[0-9]+(\\.[0-9]+)?')"
 
-RATE_BY_DIAGNOSIS_SQL = _rate_sql(
-    f"CASE WHEN NOT {_NUM} THEN 'Other' "
-    f"WHEN {_X} BETWEEN 390 AND 459 OR {_X} = 785 THEN 'Circulatory' "
-    f"WHEN {_X} BETWEEN 460 AND 519 OR {_X} = 786 THEN 'Respiratory' "
-    f"WHEN {_X} BETWEEN 520 AND 579 OR {_X} = 787 THEN 'Digestive' "
-    f"WHEN {_X} BETWEEN 250 AND 250.99 THEN 'Diabetes' "
-    f"WHEN {_X} BETWEEN 580 AND 629 OR {_X} = 788 THEN 'Genitourinary' "
-    f"WHEN {_X} BETWEEN 710 AND 739 THEN 'Musculoskeletal' "
-    f"WHEN {_X} BETWEEN 800 AND 999 THEN 'Injury' "
-    f"WHEN {_X} BETWEEN 140 AND 239 THEN 'Neoplasms' ELSE 'Other' END",
-    "diagnosis_category", where="diag_1 IS NOT NULL AND diag_1 <> '?'", order="readmit_rate DESC")
-
-
 def _changed(d: str) -> str:
     return f"(CASE WHEN {d} IS NOT NULL AND {d} NOT IN ('?', 'No') THEN 1 ELSE 0 END)"
 

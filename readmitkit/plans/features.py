@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from readmitkit.functions.codes import flag
 from readmitkit.functions.rounding import safe_fraction
 from readmitkit.operators.encoders import FirstDroppedOneHot
-from readmitkit.plans.cleaning import build_preprocessed
+from readmitkit.plans.cleaning import build_preprocessed, preprocessed_rows
 from readmitkit.schema import FEATURE_DRUGS
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.sinks import read_stored, replace_table
@@ -154,12 +154,16 @@ def prepare_tables(spark: SparkSession, raw: DataFrame, folder: str) -> dict[str
 
 
 def prepared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored preparation table for ``data_dir``, building all three if absent."""
-    folder = _folder(spark, data_dir)
-    try:
-        return read_stored(spark, folder, name)
-    except Exception:  # not built yet
-        return prepare_tables(spark, read_encounters(spark, data_dir), folder)[name]
+    """A preparation table of the current input of ``data_dir``.
+
+    The preprocessed and the featured table are derived from the encounters
+    at each use.  The model-ready table needs a fitted encoder, so all three
+    tables are rebuilt and stored for it.
+    """
+    if name == "model_ready":
+        return prepare_tables(spark, read_encounters(spark, data_dir), _folder(spark, data_dir))[name]
+    rows = preprocessed_rows(spark, data_dir, keep_key=True)
+    return rows if name == "preprocessed" else add_features(rows)
 
 
 # --------------------------------------------------------------------------
@@ -167,11 +171,12 @@ def prepared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def featured_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the featured table (52 columns); return it without the key."""
-    folder = _folder(spark, data_dir)
-    pre = build_preprocessed(spark, read_encounters(spark, data_dir), folder, keep_key=True)
-    replace_table(add_features(pre), folder, "featured")
-    return read_stored(spark, folder, "featured").drop("encounter_id")
+    """Build and store the featured table (52 columns), with the tables before and after it.
+
+    Returns it without the key.
+    """
+    tables = prepare_tables(spark, read_encounters(spark, data_dir), _folder(spark, data_dir))
+    return tables["featured"].drop("encounter_id")
 
 
 def model_ready_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

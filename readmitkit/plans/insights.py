@@ -78,8 +78,8 @@ def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _fact_sql() -> str:
-    from readmitkit.plans.warehouse import FACT_SQL_CTE
-    return FACT_SQL_CTE
+    from readmitkit.plans.warehouse import STAGING_SQL_CTE
+    return STAGING_SQL_CTE
 
 
 _RATE = "CAST(((20000 * SUM(readmit_30) + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS DOUBLE)"
@@ -96,17 +96,4 @@ DASHBOARD_RISK_MATRIX_SQL = f"""WITH {_fact_sql()}
 SELECT utilization_tier,
   CASE WHEN num_medications IS NULL THEN 'Unknown' WHEN num_medications >= 15 THEN '15+' ELSE '<15' END AS med_band,
   COUNT(*) AS total, CAST(SUM(readmit_30) AS BIGINT) AS readmit_30, {_RATE} AS readmit_rate
-FROM fct GROUP BY 1, 2"""
-
-DASHBOARD_SLICES_SQL = f"""WITH {_fact_sql()},
-l AS (
-  SELECT 'diagnosis' AS dimension, diag_1_category AS value, readmit_30 FROM fct
-  UNION ALL SELECT 'age', age, readmit_30 FROM fct
-  UNION ALL SELECT 'specialty', medical_specialty, readmit_30 FROM fct
-  UNION ALL SELECT 'discharge', discharge_group, readmit_30 FROM fct
-  UNION ALL SELECT 'high_utilizer', CASE WHEN total_visits_prior >= 3 THEN '1' ELSE '0' END, readmit_30 FROM fct
-  UNION ALL SELECT 'stay_days', CAST(time_in_hospital AS VARCHAR), readmit_30 FROM fct
-  UNION ALL SELECT 'a1c_tested', CAST(a1c_tested AS VARCHAR), readmit_30 FROM fct
-  UNION ALL SELECT 'med_change', med_change_flag, readmit_30 FROM fct)
-SELECT dimension, value, COUNT(*) AS total, CAST(SUM(readmit_30) AS BIGINT) AS readmit_30, {_RATE} AS readmit_rate
-FROM l GROUP BY 1, 2"""
+FROM stg GROUP BY 1, 2"""

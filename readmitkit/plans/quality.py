@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmitkit.operators.rates import share_table
-from readmitkit.plans.features import prepared
+from readmitkit.plans.cleaning import preprocessed_rows as published_rows
 from readmitkit.schema import PLACEHOLDER
 from readmitkit.sources.tables import read_encounters
 
@@ -70,8 +70,8 @@ def target_balance(pre: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def preprocessed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored preprocessed table of ``data_dir`` (built when absent), without the key."""
-    return prepared(spark, data_dir, "preprocessed").drop("encounter_id")
+    """The preprocessed table of the current input, as published."""
+    return published_rows(spark, data_dir)
 
 
 def check_no_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,11 +82,14 @@ def workspace_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
-        root = _join(checkpoint_dir(spark), "readmitkit")
+        # The folder as configured: Spark adds a new sub-folder to it for each application.
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = _join(configured or checkpoint_dir(spark), "readmitkit")
     if data_dir is None:
         return root
     tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]
+    place = data_dir if "://" in data_dir or data_dir.startswith("file:") else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:8]
     return _join(root, f"{tag}-{digest}")
 
 
