@@ -5,8 +5,8 @@ every length of a benchmark item, the windows of that many words are looked at
 all through each document:
 
 1. A window within the allowed edits of an item must share a certain number of
-   word pairs with it.  Windows with fewer known pairs are left out; none that
-   could match is lost.
+   word triples with it.  Windows with fewer triples of items of their length
+   are left out; none that could match is lost.
 2. The others are embedded by random walks (CGK): a walk repeats or advances
    each word by a coin that depends on the word and the step, so that texts
    with few edits fall into step again and agree in most places.  Some places
@@ -49,8 +49,8 @@ def plain(text: str | bytes | None) -> bytes:
     return data.translate(_PLAIN)
 
 
-def pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    return mix(hashes[:-1] * _NEXT + hashes[1:])
+def triple_hashes(hashes: np.ndarray) -> np.ndarray:
+    return mix((hashes[:-2] * _NEXT + hashes[1:-1]) * _NEXT + hashes[2:])
 
 
 def edit_distance(item: list, text: list) -> tuple[int, int]:
@@ -79,9 +79,15 @@ class BenchmarkIndex:
         self.words = [split[i] for i in kept]
         self.edits = [int(edits_per_word * len(x)) for x in self.words]
         self.lengths = np.unique([len(x) for x in self.words]).astype(np.int64)
-        self.pairs = np.unique(np.concatenate([pair_hashes(x) for x in self.words] or [hashes[:0]]))
+        # For each triple, the lengths of the items that have it, as positions in ``lengths``.
+        triples = np.concatenate([triple_hashes(x) for x in self.words] or [hashes[:0]])
+        sizes = np.repeat([len(x) for x in self.words], [len(x) - 2 for x in self.words]).astype(np.int64)
+        self.triples, number = np.unique(triples, return_inverse=True)
+        pairs = np.unique(number * (len(self.lengths) + 1) + np.searchsorted(self.lengths, sizes))
+        self.length_of = pairs % (len(self.lengths) + 1)
+        self.length_bounds = np.searchsorted(pairs // (len(self.lengths) + 1), np.arange(len(self.triples) + 1))
         self.known = np.zeros(1 << 22, dtype=bool)
-        self.known[self.pairs >> np.uint64(42)] = True
+        self.known[self.triples >> np.uint64(42)] = True
         self.walks = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
         longest = int(self.lengths[-1]) if len(self.lengths) else 0
         draws = np.random.default_rng(7)
@@ -114,21 +120,39 @@ class BenchmarkIndex:
         return out
 
     def windows(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of the windows with enough word pairs of the benchmark."""
-        pair = pair_hashes(hashes)
-        shared = self.known[pair >> np.uint64(42)]
-        maybe = np.flatnonzero(shared)
-        at = np.searchsorted(self.pairs, pair[maybe])
-        shared[maybe] = self.pairs[np.minimum(at, len(self.pairs) - 1)] == pair[maybe]
-        total = np.concatenate([[0], np.cumsum(shared, dtype=np.int32)]).astype(np.int32)
+        """Starts and lengths of the windows with enough word triples of the benchmark."""
+        triple = triple_hashes(hashes)
+        place = np.flatnonzero(self.known[triple >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(self.triples, triple[place]), len(self.triples) - 1)
+        right = self.triples[at] == triple[place]
+        place, at = place[right], at[right]
+        # Each known triple counts for every length of which an item has it.
+        times = self.length_bounds[at + 1] - self.length_bounds[at]
+        entry = np.arange(times.sum()) + np.repeat(self.length_bounds[at] - np.cumsum(times) + times, times)
+        kind, place = self.length_of[entry], np.repeat(place, times)
+        order = np.argsort(kind, kind="stable")
+        place, bounds = place[order], np.searchsorted(kind[order], np.arange(len(self.lengths) + 1))
         starts, lengths = [], []
-        for length in self.lengths:
-            # An edit spoils two pairs, and an inserted word pushes one more out of the window.
-            needed = max(1, length - 1 - 3 * int(EDITS_PER_WORD * length))
-            found = np.flatnonzero(total[length - 1:] - total[:len(total) - length + 1] >= needed)
+        for k, length in enumerate(self.lengths):
+            # A changed or missing word spoils three triples; an added one spoils two and pushes one out.
+            needed = max(1, length - 2 - 3 * int(EDITS_PER_WORD * length))
+            mine = place[bounds[k]:bounds[k + 1]]
+            if len(mine) < needed:
+                continue
+            first, last = mine[:len(mine) - needed + 1], mine[needed - 1:]
+            close = np.flatnonzero(last - first < length - 2)
+            # A window holds these triples if it starts at the first one or a little before it.
+            slack = length - 2 - (last - first)[close]
+            found = np.repeat(first[close] + 1, slack) - (
+                np.arange(1, slack.sum() + 1) - np.repeat(np.cumsum(slack) - slack, slack))
+            found = np.unique(found[found >= 0])
             starts.append(found)
             lengths.append(np.full(len(found), length))
+        if not starts:
+            return place[:0], place[:0]
         starts, lengths = np.concatenate(starts), np.concatenate(lengths)
+        inside = starts + lengths <= len(hashes)
+        starts, lengths = starts[inside], lengths[inside]
         text = np.searchsorted(words.bounds, starts, side="right") - 1
         inside = starts + lengths <= words.bounds[text + 1]
         return starts[inside], lengths[inside]
@@ -137,7 +161,7 @@ class BenchmarkIndex:
         """``(text, item, edits, first word)`` for each item in each text, at its best place."""
         words = Words([plain(text) for text in block])
         hashes = words.hashes()
-        if len(hashes) < 2 or not self.words:
+        if len(hashes) < MIN_WORDS or not self.words:
             return
         starts, lengths = self.windows(words, hashes)
         if not len(starts):
