@@ -12,9 +12,11 @@ Three passes keep the exact work small:
    sketch; the merged sketch never underestimates, so a window whose estimate
    is one occurs once and needs no further look.
 2. The other windows are sent in runs that share their n-gram.  Equal runs,
-   such as those of copied documents, are first merged with their number.
-3. Windows are then grouped exactly, by the two hashes of n-gram and window
-   (128 bits), and the positions of the repeated ones go back to their texts.
+   such as those of copied documents, are first merged with their number; all
+   windows of a run that occurs twice are repeated.
+3. A run that occurs once can still share windows with other runs of its
+   n-gram.  Those are grouped exactly, by the two hashes of n-gram and window
+   (128 bits).  The repeated positions then go back to their texts.
 
 The sketch has a bounded size.  In a corpus too large for it more windows are
 looked at exactly; none is lost.  Null and empty texts have no words.  Repeated
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from readmitkit.llm.words import Words, mix, text_blocks, windows_within
 from readmitkit.session import checkpoint_dir
 
-GRAM_WORDS = 24
+GRAM_WORDS = 18
 SKETCH_ROWS = 2
 LARGEST_SKETCH_BITS = 29
 SEGMENT_BITS = 20
@@ -177,10 +179,11 @@ def build_sketch(texts: DataFrame, window: int) -> Sketch:
     return Sketch(bits, twice)
 
 
-def _candidate_runs(batches: Iterator[pa.RecordBatch], window: int, sketch: Sketch) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that the sketch estimates to be repeated: their text, place and hashes."""
+def _candidate_runs(batches: Iterator[pa.RecordBatch], window: int, sketch: Sketch,
+                    hashed: bool) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that the sketch estimates to be repeated: their hashes, or their text and place."""
     for batch in batches:
-        ids, marks = batch.column(0), batch.column(1)
+        owners, marks = batch.column(0), batch.column(1)
         for first, block in text_blocks(batch.column(2).to_pylist()):
             runs = Runs(block, window)
             if not len(runs.key):
@@ -190,18 +193,20 @@ def _candidate_runs(batches: Iterator[pa.RecordBatch], window: int, sketch: Sket
             lengths = (ends - runs.first)[kept]
             offsets = np.concatenate([[0], np.cumsum(lengths)])
             chosen = np.arange(offsets[-1]) + np.repeat(runs.first[kept] - offsets[:-1], lengths)
-            rows = pa.array(runs.text[kept] + first)
             windows = runs.windows[chosen]
             # Equal runs have equal sums of their windows' hashes, each mixed with its place.
             place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(windows + place.astype(np.uint64)))])
-            yield pa.RecordBatch.from_arrays([
-                ids.take(rows), marks.take(rows), pa.array(runs.start[kept].astype(np.int64)),
-                pa.array(runs.key[kept].view(np.int64)),
-                pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                         pa.array(windows.view(np.int64)))],
-                ["doc_id", "mark", "start", "gram", "run", "windows"])
+            columns = {"gram": pa.array(runs.key[kept].view(np.int64)),
+                       "run": pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))}
+            if hashed:
+                columns["windows"] = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
+                                                              pa.array(windows.view(np.int64)))
+            else:
+                rows = pa.array(runs.text[kept] + first)
+                columns |= {"owner": owners.take(rows), "mark": marks.take(rows),
+                            "start": pa.array(runs.start[kept].astype(np.int64))}
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _kept_words(text: bytes | None, places: list | None, window: int) -> tuple[int, int, bytes]:
@@ -219,24 +224,32 @@ def _kept_words(text: bytes | None, places: list | None, window: int) -> tuple[i
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Where repeated windows start, from ``doc_id``, ``mark`` and the binary ``text``.
+    """Where repeated windows start, from the binary ``text`` and its key, ``owner`` and ``mark``.
 
     Returns one row per text with any, and an array ``places``: a word
-    position and a bit for each window from there on that is repeated.
+    position and a bit for each window from there on that is repeated.  The
+    texts are read again for the places of runs, which costs less than
+    keeping these for all candidates.
     """
     checkpoint_dir(docs.sparkSession)
     sketch = docs.sparkSession.sparkContext.broadcast(build_sketch(docs.select("text"), window))
-    runs = docs.select("doc_id", "mark", "text").mapInArrow(
-        lambda batches: _candidate_runs(batches, window, sketch.value),
-        "doc_id long, mark long, start long, gram long, run long, windows array<long>").checkpoint()
-    distinct = runs.groupBy("gram", "run", "windows").agg(F.count("*").alias("n"))
-    single = distinct.select("gram", "run", "n", F.posexplode("windows").alias("place", "window"))
+    texts = docs.select("owner", "mark", "text")
+    distinct = (texts.mapInArrow(lambda batches: _candidate_runs(batches, window, sketch.value, True),
+                                 "gram long, run long, windows array<long>")
+                .groupBy("gram", "run").agg(F.count("*").alias("n"), F.any_value("windows").alias("windows"))
+                .checkpoint())
+    unlike = distinct.groupBy("gram").agg(F.count("*").alias("runs")).where("runs > 1").select("gram")
+    single = (distinct.join(unlike, "gram")
+              .select("gram", "run", "n", F.posexplode("windows").alias("place", "window")))
     again = (single.groupBy("gram", "window")
              .agg(F.sum("n").alias("n")).where("n > 1").select("gram", "window"))
-    bits = (single.join(again, ["gram", "window"]).groupBy("gram", "run")
-            .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
-    return (runs.select("doc_id", "mark", "start", "gram", "run").join(bits, ["gram", "run"])
-            .groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "bits")).alias("places")))
+    partly = (single.where("n = 1").join(again, ["gram", "window"]).groupBy("gram", "run")
+              .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")))
+    wholly = distinct.where("n > 1").select("gram", "run", F.expr("shiftleft(1L, size(windows)) - 1").alias("bits"))
+    runs = texts.mapInArrow(lambda batches: _candidate_runs(batches, window, sketch.value, False),
+                            "gram long, run long, owner long, mark long, start long")
+    return (runs.join(wholly.unionByName(partly), ["gram", "run"])
+            .groupBy("owner", "mark").agg(F.collect_list(F.struct("start", "bits")).alias("places")))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
@@ -245,7 +258,9 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, id_column: str
     if not GRAM_WORDS <= window:
         raise ValueError(f"a window has at least {GRAM_WORDS} words")
     text = F.col(text_column).cast("binary")
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"),
+    # The mark tells a missing id from zero, and rows with the same id but other texts.
+    number = F.col(id_column).cast("long")
+    rows = docs.select(number.alias("doc_id"), text.alias("text"), F.coalesce(number, F.lit(0)).alias("owner"),
                        F.xxhash64(F.col(id_column), text).alias("mark"))
 
     @F.pandas_udf("n_words long, n_removed long, kept binary, kept_sha256 string")
@@ -254,9 +269,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, id_column: str
         return pd.DataFrame([(n, gone, kept, hashlib.sha256(kept).hexdigest()) for n, gone, kept in made],
                             columns=["n_words", "n_removed", "kept", "kept_sha256"])
 
-    places = repeated_windows(rows, window).withColumnRenamed("doc_id", "id")
-    joined = rows.join(places.withColumnRenamed("mark", "own"),
-                       F.expr("mark = own and doc_id <=> id"), "left")
+    joined = rows.join(repeated_windows(rows, window), ["owner", "mark"], "left")
     return (joined.select("doc_id", cleaned("text", "places").alias("made"))
             .select("doc_id", "made.n_words", "made.n_removed",
                     F.col("made.kept").cast("string").alias("kept_text"), "made.kept_sha256"))
