@@ -68,11 +68,13 @@ def column_profile(raw: DataFrame) -> DataFrame:
     Each row is reduced to its key and a 50-bit mask of present cells; copies
     of an encounter give the same mask, so removing duplicate (key, mask)
     pairs counts every encounter once while shuffling two numbers per row
-    instead of the whole row.
+    instead of the whole row.  Encounters are then counted per mask, and only
+    the few distinct masks are taken apart.
     """
-    masks = raw.select("encounter_id", _bitmask([_present(n, t) for n, t in RAW_COLUMNS]).alias("m")).distinct()
-    wide = masks.agg(F.count(F.lit(1)).alias("__rows"),
-                     *[F.sum(_bit("m", i)).alias(f"__c{i}") for i in range(len(RAW_COLUMNS))])
+    masks = (raw.select("encounter_id", _bitmask([_present(n, t) for n, t in RAW_COLUMNS]).alias("m"))
+             .distinct().groupBy("m").agg(F.count("*").alias("n")))
+    wide = masks.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("__rows"),
+                     *[F.sum(_bit("m", i) * F.col("n")).alias(f"__c{i}") for i in range(len(RAW_COLUMNS))])
     entries = [F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
                         F.lit(type_name(dtype)).alias("data_type"),
                         F.coalesce(F.col(f"__c{i}"), F.lit(0)).cast("long").alias("non_null_count"),
@@ -95,10 +97,10 @@ def missing_ranked(raw: DataFrame) -> DataFrame:
         else:
             before.append(F.col(name).isNull())
             after.append(F.col(name).isNull())
-    masks = raw.select("encounter_id", _bitmask(before).alias("b"), _bitmask(after).alias("a")).distinct()
-    n = len(RAW_COLUMNS)
-    wide = masks.agg(*[F.sum(_bit("b", i)).alias(f"__b{i}") for i in range(n)],
-                     *[F.sum(_bit("a", i)).alias(f"__a{i}") for i in range(n)])
+    masks = (raw.select("encounter_id", _bitmask(before).alias("b"), _bitmask(after).alias("a"))
+             .distinct().groupBy("b", "a").agg(F.count("*").alias("n")))
+    wide = masks.agg(*[F.sum(_bit(mask, i) * F.col("n")).alias(f"__{mask}{i}")
+                       for mask in ("b", "a") for i in range(len(RAW_COLUMNS))])
     entries = [F.struct(F.lit(name).alias("column_name"),
                         F.coalesce(F.col(f"__b{i}"), F.lit(0)).cast("long").alias("missing_before"),
                         F.coalesce(F.col(f"__a{i}"), F.lit(0)).cast("long").alias("missing_after"))

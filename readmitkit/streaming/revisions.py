@@ -179,7 +179,8 @@ def late_messages(revisions: DataFrame) -> DataFrame:
     delay = ((F.unix_micros(as_utc_instant("received_at"))
               - F.unix_micros(as_utc_instant("revised_at"))) / F.lit(3600000000.0))
     return (with_event_hour(revisions).where("__late")
-            .select("revision_id", "encounter_id", "revised_at", "received_at", delay.alias("delay_hours")))
+            .select("revision_id", "encounter_id", as_utc_instant("revised_at").alias("revised_at"),
+                    as_utc_instant("received_at").alias("received_at"), delay.alias("delay_hours")))
 
 
 def hourly_counts(revisions: DataFrame) -> DataFrame:
