@@ -7,6 +7,9 @@ three leaves at most: the merged pair, its right part, which is gone, and the
 pair of the live neighbour on the left, each in logarithmic time.  Very long
 pieces therefore take time in proportion to n log n.
 
+Most pieces are short words, so the trees of many pieces stand in one array and
+take each step together.
+
 Nulls count as empty texts and give no ids.  Encodings of pieces are kept in a
 bounded cache per worker, since most pieces of a corpus repeat.
 """
@@ -15,9 +18,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -27,10 +32,57 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                  r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACE_RUN = regex.compile(r"\s(?: |\Z)").search
 CACHED_PIECES = 400_000
+BLOCK_CHARACTERS = 4_000_000
+SHORT_PIECE = 62
+PIECES_TOGETHER = 4096
 _NO_PAIR = 1 << 62
 _POSITION = (1 << 32) - 1
 
 
+class PieceCache:
+    """Values of texts that are put together from the values of their pieces.
+
+    ``learn`` gives the values of new pieces, ``join`` that of a text from
+    those of its parts.
+    """
+
+    def __init__(self, pattern: str, learn: Callable[[list[str]], Iterable], join: Callable[[Iterable], object]):
+        self.split = regex.compile(pattern).findall
+        self.learn, self.join = learn, join
+        self.pieces: dict[str, object] = {}
+        self.words: dict[str, object] = {}
+
+    def values(self, texts: Iterable[str | None]) -> Iterator:
+        """The value of each text, in blocks of bounded size; a missing text counts as an empty one."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text or "")
+            size += len(block[-1])
+            if size > BLOCK_CHARACTERS:
+                yield from self._block(block)
+                block, size = [], 0
+        yield from self._block(block)
+
+    def _block(self, texts: list[str]) -> list:
+        """No piece crosses a single space between visible characters, so most
+        texts are looked up by what stands between their spaces."""
+        split, join, pieces, words = self.split, self.join, self.pieces, self.words
+        for cache in (pieces, words):
+            if len(cache) > CACHED_PIECES:
+                cache.clear()
+        parts = []
+        for text in texts:
+            first, *rest = [text] if SPACE_RUN(text) else text.split(" ")
+            parts.append((split(first), rest))
+        cut = {word: split(" " + word) for word in set().union(*(rest for _, rest in parts)).difference(words)}
+        found = set().union(*(first for first, _ in parts), *cut.values())
+        new = sorted(found.difference(pieces))
+        pieces.update(zip(new, self.learn(new)))
+        for word, inside in cut.items():
+            words[word] = join(map(pieces.__getitem__, inside))
+        return [join(chain(map(pieces.__getitem__, first), map(words.__getitem__, rest))) for first, rest in parts]
+
+
 class Codec:
     """Encodes texts to token ids and back, by the ranks of a vocabulary."""
 
@@ -38,44 +90,83 @@ class Codec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.spaced: dict[str, tuple[int, ...]] = {}
+        self.cache = PieceCache(pattern, self.merge_all, lambda parts: tuple(chain.from_iterable(parts)))
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = {(ranks[token[:i]] << 32 | ranks[token[i:]]): rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(pairs))
+        self.pair_ranks = np.array([pairs[pair] for pair in self.pairs.tolist()])
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[tuple[int, ...]]:
+        """Token ids of each text."""
+        return self.cache.values(texts)
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+    def merge_all(self, pieces: list[str]) -> list[tuple[int, ...]]:
+        """Token ids of each piece; those of like length are merged together."""
+        data = [piece.encode() for piece in pieces]
+        out = [(self.ranks[piece],) if piece in self.ranks else None for piece in data]
+        left = sorted((i for i, ids in enumerate(out) if ids is None), key=lambda i: len(data[i]))
+        while left and len(data[left[-1]]) > SHORT_PIECE:
+            i = left.pop()
+            out[i] = tuple(self.merge(data[i]))
+        for start in range(0, len(left), PIECES_TOGETHER):
+            some = left[start:start + PIECES_TOGETHER]
+            for i, ids in zip(some, self.merge_together([data[i] for i in some])):
+                out[i] = ids
+        return out
+
+    def _leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Leaves of the pairs of two tokens each; a token of -1 stands for none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (right >= 0), self.pair_ranks[at] << 32 | position, _NO_PAIR)
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text.
+    def merge_together(self, pieces: list[bytes]) -> Iterator[tuple[int, ...]]:
+        """Token ids of several short pieces, one merge of each at a time.
 
-        No piece crosses a single space between visible characters, so most
-        texts are looked up by what stands between their spaces.
+        Row by row, ``token`` holds the token that starts at each position, and
+        ``after`` and ``before`` the positions of its neighbours.  The column
+        behind the last byte stands for a missing neighbour on either side.
         """
-        if SPACE_RUN(text):
-            return self.encode_part(text)
-        first, *rest = text.split(" ")
-        spaced = self.spaced
-        if len(spaced) > CACHED_PIECES:
-            spaced.clear()
-        for part in set(rest).difference(spaced):
-            spaced[part] = tuple(self.encode_part(" " + part))
-        return self.encode_part(first) + list(chain.from_iterable(map(spaced.__getitem__, rest)))
-
-    def encode_part(self, text: str) -> list[int]:
-        found = self.split(text)
-        pieces = self.pieces
-        if len(pieces) > CACHED_PIECES:
-            pieces.clear()
-        for piece in found:
-            if piece not in pieces:
-                pieces[piece] = tuple(self.merge(piece.encode()))
-        return list(chain.from_iterable(map(pieces.__getitem__, found)))
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        n, lengths = len(pieces), np.array([len(piece) for piece in pieces])
+        width = int(lengths.max())
+        leaves = 1 << width.bit_length()
+        data = np.frombuffer(b"".join(piece.ljust(width + 1, b"\0") for piece in pieces), dtype=np.uint8)
+        columns = np.arange(width + 1)
+        token = np.where(columns < lengths[:, None], self.bytes[data.reshape(n, -1)], -1)
+        after, before = np.tile(columns + 1, (n, 1)), np.tile(columns - 1, (n, 1))
+        before[:, 0] = width
+        tree = np.full((n, 2 * leaves), _NO_PAIR)
+        tree[:, leaves:leaves + width] = self._leaves(token[:, :-1], token[:, 1:], columns[:-1])
+        level = leaves // 2
+        while level:
+            tree[:, level:2 * level] = tree[:, 2 * level:4 * level].reshape(n, level, 2).min(axis=2)
+            level //= 2
+        rows = np.arange(n)
+        while len(rows := rows[tree[rows, 1] != _NO_PAIR]):
+            best = tree[rows, 1]
+            merged, left = best >> 32, best & _POSITION
+            right, previous = after[rows, left], before[rows, left]
+            stop = after[rows, right]
+            token[rows, left], token[rows, right] = merged, -1
+            after[rows, left], before[rows, stop] = stop, left
+            changed = leaves + np.stack([left, right, previous])
+            tree[rows, changed] = np.stack([
+                self._leaves(merged, token[rows, stop], left), np.full(len(rows), _NO_PAIR),
+                self._leaves(token[rows, previous], merged, previous)])
+            while changed[0, 0] > 1:
+                changed >>= 1
+                tree[rows, changed] = np.minimum(tree[rows, 2 * changed], tree[rows, 2 * changed + 1])
+        ids = token[token >= 0].tolist()
+        stops = np.cumsum((token >= 0).sum(axis=1)).tolist()
+        return (tuple(ids[start:stop]) for start, stop in zip([0, *stops], stops))
 
     def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
+        """Token ids of one piece of any length that is not a token itself."""
         ranks, n = self.ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
         leaves = n - 1
         tree = [_NO_PAIR] * (2 * leaves)
         for i in range(leaves):
@@ -133,8 +224,7 @@ def encoded(text: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        encode = codec(ranks_path).encode
-        return texts.map(lambda text: encode(text or ""))
+        return pd.Series(list(codec(ranks_path).encode_all(texts)), dtype=object)
 
     return ids(text)
 
@@ -163,8 +253,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_i
         model = codec(ranks_path)
         numbers = {i: str(i) for i in model.tokens}
         rows = []
-        for text in texts:
-            ids = model.encode(text or "")
+        for ids in model.encode_all(texts):
             listed = " ".join(map(numbers.__getitem__, ids)).encode()
             rows.append((len(ids), hashlib.sha256(listed).hexdigest(),
                          hashlib.sha256(model.decode(ids)).hexdigest()))

@@ -6,6 +6,8 @@ the encoding of a shorter prefix plus one last token that fits behind it, and
 a table over prefixes, filled from left to right, holds the last token and the
 number of tokens of each.  The counts answer how many tokens a truncated text
 has, and how much of a text fits a budget, without encoding anything again.
+New words are taken in alphabetical order, so that each goes on from the
+prefix that it shares with the one before it.
 
 Nulls count as empty texts and have no tokens.  Special tokens that occur in a
 text count as one token each, as the tokenizer file declares them.
@@ -14,15 +16,16 @@ text count as one token each, as the tokenizer file declares them.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmitkit.llm.bpe import CACHED_PIECES, SPACE_RUN, SPLIT_PATTERN
+from readmitkit.llm.bpe import CACHED_PIECES, SPLIT_PATTERN, PieceCache
 
 _CONTRACTION = regex.compile(r"'(?:re|ve|ll)").fullmatch
 
@@ -55,11 +58,9 @@ class PrefixCounter:
             self.merged[vocabulary[left], vocabulary[right]] = order
             self.parts.setdefault(token, (order, vocabulary[left], vocabulary[right]))
         special = [regex.escape(x["content"]) for x in parts.get("added_tokens", [])]
-        self.special = regex.compile("|".join(special)) if special else None
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.special = regex.compile("|".join(special) or "(?!)")
         self.fitting: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, int] = {}
-        self.spaced: dict[str, int] = {}
+        self.cache = PieceCache(SPLIT_PATTERN, self.piece_totals, sum)
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again.
@@ -92,44 +93,42 @@ class PrefixCounter:
         self.fitting[pair] = good
         return good
 
-    def piece_prefixes(self, piece: bytes) -> list[int]:
-        """Token counts of the first 0, 1, ... bytes of a piece."""
+    def _fill(self, piece: bytes, last: list[int], counts: list[int]) -> None:
+        """Go on with the last tokens and token counts of a piece's prefixes, up to the whole piece.
+
+        Only one last token fits, so the short ones, which are the likeliest, come first.
+        """
         ids, fits = self.ids, self.fits
-        last, counts = [-1], [0]
-        for stop in range(1, len(piece) + 1):
-            for start in range(max(0, stop - self.longest), stop):
+        for stop in range(len(counts), len(piece) + 1):
+            for start in range(stop - 1, max(0, stop - self.longest) - 1, -1):
                 token = ids.get(piece[start:stop])
                 if token is not None and (start == 0 or fits(last[start], token)):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
+
+    def piece_prefixes(self, piece: bytes) -> list[int]:
+        """Token counts of the first 0, 1, ... bytes of a piece."""
+        counts = [0]
+        self._fill(piece, [-1], counts)
         return counts
 
-    def total(self, text: str) -> int:
-        """Number of tokens of a whole text: the count at its last prefix."""
-        if self.special and (found := self.special.findall(text)):
-            return len(found) + sum(map(self._total, self.special.split(text)))
-        return self._total(text)
-
-    def _total(self, text: str) -> int:
-        if SPACE_RUN(text):
-            return self._part_total(text)
-        first, *rest = text.split(" ")
-        spaced = self.spaced
-        if len(spaced) > CACHED_PIECES:
-            spaced.clear()
-        for part in set(rest).difference(spaced):
-            spaced[part] = self._part_total(" " + part)
-        return self._part_total(first) + sum(map(spaced.__getitem__, rest))
-
-    def _part_total(self, text: str) -> int:
-        pieces, found = self.pieces, self.split(text)
-        if len(pieces) > CACHED_PIECES:
-            pieces.clear()
-        for piece in found:
-            if piece not in pieces:
-                pieces[piece] = self.piece_prefixes(piece.encode())[-1]
-        return sum(map(pieces.__getitem__, found))
+    def piece_totals(self, pieces: list[str]) -> Iterator[int]:
+        """Token counts of whole pieces, which stand in alphabetical order."""
+        last, counts, previous = [-1], [0], b""
+        for piece in map(str.encode, pieces):
+            shared = next((i for i, (a, b) in enumerate(zip(previous, piece)) if a != b),
+                          min(len(previous), len(piece)))
+            del last[shared + 1:], counts[shared + 1:]
+            self._fill(piece, last, counts)
+            previous = piece
+            yield counts[-1]
+
+    def totals(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Number of tokens of each whole text: the count at its last prefix."""
+        parts = [self.special.split(text or "") for text in texts]
+        counts = self.cache.values(chain.from_iterable(parts))
+        return (len(part) - 1 + sum(islice(counts, len(part))) for part in parts)
 
     def prefixes(self, text: str) -> list[int]:
         """Token counts of the first 0, 1, ... characters of a text.
@@ -139,9 +138,9 @@ class PrefixCounter:
         counts = [0]
         at = total = 0
         gap, before_gap = "", 0
-        for found in [*(self.special.finditer(text) if self.special else ()), None]:
+        for found in [*self.special.finditer(text), None]:
             stop, so_far = found.start() if found else len(text), total
-            for piece in self.split(text[at:stop]):
+            for piece in self.cache.split(text[at:stop]):
                 inside = self.piece_prefixes(piece.encode())
                 if _CONTRACTION(piece):
                     inside[2] = 2  # an apostrophe and a letter are separate pieces
@@ -154,8 +153,8 @@ class PrefixCounter:
                 total += inside[-1]
             if found:
                 # A cut special token is plain text, and so belongs to what stands before it.
-                counts.extend(so_far + self._total(text[at:found.start() + n])
-                              for n in range(1, len(found[0])))
+                counts.extend(so_far + n for n in self.cache.values(
+                    text[at:found.start() + n] for n in range(1, len(found[0]))))
                 total += 1
                 counts.append(total)
                 at, gap = found.end(), ""
@@ -195,8 +194,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
 
     @F.pandas_udf("long")
     def total(texts: pd.Series) -> pd.Series:
-        count = prefix_counter(tokenizer_path).total
-        return texts.map(lambda text: count(text or ""))
+        return pd.Series(list(prefix_counter(tokenizer_path).totals(texts)), dtype="int64")
 
     text = F.col(text_column)
     return (docs.select(F.col(id_column).alias("doc_id"),
