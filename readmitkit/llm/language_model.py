@@ -1,20 +1,21 @@
-"""Scoring texts with a language model kept in a log-frequency Bloom filter.
-
-The model is a word bigram model with back-off.  Its filter holds, for each
-n-gram, one entry per level of its quantised logarithmic count; a lookup asks
-for level 1, 2, ... until one is missing.  A count therefore costs no stored
-n-gram and no number, only a few bits, and probabilities come from such
-lookups alone: of a word pair, of its first word, and of that word's back-off
-weight.  Counts of pairs are rounded down and those of contexts up, so the
-probabilities after a word never sum to more than one, apart from the filter's
-rare false hits.
-
-The filter goes to every worker, so its size is bounded: it holds the words
-that make up at least 2**-20 of all tokens, and the pairs that make up at
-least 2**-18.  There can't be more than 2**20 and 2**18 of them in a corpus of
-any size.  All tokens are counted, and words outside the filter share what is
-left.  The exact counts of the plain unigram score are joined, never broadcast,
-but for the same bounded set of frequent words.
+"""Scoring texts with a language model kept in log-frequency Bloom filters.
+
+The model is a word bigram model with absolute discounting.  Its filters hold,
+for each n-gram, one entry per level of its quantised logarithmic count; a
+lookup asks for level 1, 2, ... until one is missing.  A count therefore costs
+no stored n-gram and no number, only a few bits.  What the pairs of a first word
+leave of its count is kept in the same way, and is shared out by the second
+word's own probability.  Counts of pairs are rounded down and those of first
+words up, so the probabilities after a word never sum to more than one, apart
+from the filters' rare false hits.
+
+The filters hold all n-grams of the training texts, however rare.  They are
+split by n-gram hash into shards of bounded size, whose number grows with the
+texts.  No shard leaves the task that builds it: texts are taken in blocks, each
+block sends its distinct n-grams to their shards, and the levels found there
+come back to the block.  Exact word counts for the plain unigram score take the
+same way.  Pairs are kept in the shard of their first word; only those of the
+most frequent words are spread over all shards, and what they leave is added up.
 
 Words are runs of characters other than ASCII white space, with ASCII letters
 in lower case; each text ends with an end token.  Null and empty texts have
@@ -23,23 +24,31 @@ just that token.  Repeated rows count repeatedly in learning.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmitkit.llm.words import Words, mix, text_blocks
-from readmitkit.session import checkpoint_dir
+from readmitkit.llm.words import BLOCK_BYTES, Words, mix, text_blocks
+from readmitkit.session import checkpoint_dir, path_in
 
-WORD_SHARE, PAIR_SHARE = 20, 18
+TEXT_BYTES = 8 * BLOCK_BYTES
+SHARD_BYTES = 64 * BLOCK_BYTES
+LEAST_SHARDS = 1024
 RATIO = 1.25
+#: So many words for each shard have their pairs spread over all shards.
+SPREAD_WORDS = 4
 DISCOUNT = 0.75
 BITS_PER_ENTRY = 16
 END = mix(np.array([0xE17D], dtype=np.uint64))[0]
-_PAIR, _WEIGHT = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+_PAIR, _LEFT = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+_SPREAD = 1 << 31
 _LEVEL = 0x27D4EB2F165667C5
+_STORED = "block long, shard int, a binary, b binary, c binary, d binary"
 
 
 class LogFrequencyFilter:
@@ -50,7 +59,8 @@ class LogFrequencyFilter:
         self.bits = max(10, (entries * BITS_PER_ENTRY // 64).bit_length())
         self.slots = np.zeros(1 << self.bits, dtype=np.uint64)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            slot, mask = self._place(keys[levels >= level], level)
+            keys, levels = keys[levels >= level], levels[levels >= level]
+            slot, mask = self._place(keys, level)
             np.bitwise_or.at(self.slots, slot, mask)
 
     def _place(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +72,9 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each key, found by repeated membership tests; 0 for keys without an entry."""
-        found = np.zeros(len(keys), dtype=np.int64)
+        found = np.zeros(len(keys), dtype=np.uint8)
         left, level = np.arange(len(keys)), 1
-        while len(left):
+        while len(left) and level < 256:
             slot, mask = self._place(keys[left], level)
             left = left[self.slots[slot] & mask == mask]
             found[left] = level
@@ -72,59 +82,15 @@ class LogFrequencyFilter:
         return found
 
 
-def _level(counts: np.ndarray, least: float) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / least) / np.log(RATIO) + 1e-9).astype(np.int64)
-
-
-class LanguageModel:
-    """Back-off bigram model; ``words`` are the frequent words' hashes in rising order."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray,
-                 tokens: int, types: int):
-        self.tokens, self.types, self.words, self.counts = tokens, types, words, counts
-        self.least, self.least_pair = max(1, tokens >> WORD_SHARE), max(1, tokens >> PAIR_SHARE)
-        levels = _level(counts, self.least)
-        rare = types - len(words)
-        self.rare_count = (tokens - counts.sum()) / rare if rare else 0.0
-        self.total = float((self._middle(levels) + 1).sum() + (rare + 1) * (self.rare_count + 1))
-        first, second = pairs >> WORD_SHARE + 1, pairs & (1 << WORD_SHARE + 1) - 1
-        pair_levels = _level(pair_counts, self.least_pair)
-        direct = self._after(pair_levels, levels[first])
-        single = self._single(levels)
-        used = np.bincount(first, weights=direct, minlength=len(words))
-        covered = np.bincount(first, weights=single[second], minlength=len(words))
-        weights = (1 - used) / np.maximum(1e-9, 1 - covered)
-        self.largest = float(weights.max(initial=1.0))
-        weight_levels = 1 + np.ceil(np.log(self.largest / weights) / np.log(RATIO) - 1e-9).astype(np.int64)
-        self.filter = LogFrequencyFilter(
-            np.concatenate([words, words[first] * _PAIR + words[second], words * _WEIGHT]),
-            np.concatenate([levels, pair_levels, weight_levels]))
-
-    def _middle(self, levels: np.ndarray) -> np.ndarray:
-        return self.least * RATIO ** (levels - 0.5)
-
-    def _single(self, levels: np.ndarray) -> np.ndarray:
-        """Probability of a word by itself; words outside the filter are alike."""
-        return np.where(levels > 0, self._middle(levels) + 1, self.rare_count + 1) / self.total
-
-    def _after(self, pair_levels: np.ndarray, first_levels: np.ndarray) -> np.ndarray:
-        """Probability of a pair's second word after its first."""
-        count = self.least_pair * RATIO ** (pair_levels - 1) - DISCOUNT
-        return count / (self.least * RATIO ** first_levels)
-
-    def log_probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each word after the one before it."""
-        kinds, where = np.unique(np.concatenate([before, words]), return_inverse=True)
-        levels = self.filter.levels(kinds)
-        weight = np.zeros(len(kinds), dtype=np.int64)
-        weight[levels > 0] = self.filter.levels(kinds[levels > 0] * _WEIGHT)
-        weights = np.where(weight > 0, self.largest * RATIO ** (1.0 - weight), 1.0)
-        first, second = where[:len(before)], where[len(before):]
-        both = np.flatnonzero((levels[first] > 0) & (levels[second] > 0))
-        pair = np.zeros(len(words), dtype=np.int64)
-        pair[both] = self.filter.levels(before[both] * _PAIR + words[both])
-        return np.log10(np.where(pair > 0, self._after(pair, levels[first]),
-                                 weights[first] * self._single(levels)[second]))
+def _level(counts: np.ndarray) -> np.ndarray:
+    """Level of each count: 0 for none, and one more for each factor of ``RATIO``."""
+    return np.where(counts > 0, 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(RATIO) + 1e-9), 0).astype(np.int64)
+
+
+_STEPS = RATIO ** np.arange(257.0)
+#: Least and largest count of each level.
+LEAST = np.concatenate([[0.0], np.ceil(_STEPS[:255] - 1e-6)])
+LARGEST = np.concatenate([[0.0], np.maximum(LEAST[1:], np.ceil(_STEPS[1:256] - 1e-6) - 1)])
 
 
 def tokens_of(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,119 +104,190 @@ def tokens_of(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, stops
 
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    return np.concatenate([[END], tokens[:-1]])
-
-
-def _places(sorted_words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Position of each token among the frequent words, or -1."""
-    if not len(sorted_words):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(sorted_words, tokens), len(sorted_words) - 1)
-    return np.where(sorted_words[at] == tokens, at, -1)
-
-
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
-    """Occurrences of each key, counted within partitions first; ``keys_of`` gives a block's keys."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, where = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            return keys, np.bincount(where, weights=np.concatenate([n for _, n in found])).astype(np.int64)
-
-        def out(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
-
-        for batch in batches:
-            for _, block in text_blocks(batch.column(0).to_pylist()):
-                found.append(np.unique(keys_of(tokens_of(block)[0]), return_counts=True))
-            if sum(len(k) for k, _ in found) > 1 << 22:
-                found = [merged()]
-                if len(found[0][0]) > 1 << 21:
-                    yield out(*found.pop())
-        if found:
-            yield out(*merged())
-
-    return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def learn_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model of a one-column frame of binary texts, and the exact count of every token."""
-    checkpoint_dir(texts.sparkSession)
-    counts = _counted(texts, lambda tokens: tokens).checkpoint()
-    types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = counts.where(F.col("n") >= max(1, tokens >> WORD_SHARE)).toPandas()
-    words = frequent["key"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, word_counts = words[order], frequent["n"].to_numpy(dtype=np.int64)[order]
-    least_pair = max(1, tokens >> PAIR_SHARE)
-    # A pair is as rare as its rarer word at least, so only pairs of these words are counted.
-    shared = texts.sparkSession.sparkContext.broadcast((words, word_counts >= least_pair))
-
-    def pairs_of(tokens: np.ndarray) -> np.ndarray:
-        words, common = shared.value
-        place = _places(words, tokens)
-        place = np.where(common[place], place, -1) if len(words) else place
-        first = _places(words, np.array([END]))
-        before = np.concatenate([first, place[:-1]])
-        both = (before >= 0) & (place >= 0)
-        return (before[both] << WORD_SHARE + 1 | place[both]).astype(np.uint64)
-
-    pairs = _counted(texts, pairs_of).where(F.col("n") >= least_pair).toPandas()
-    model = LanguageModel(words, word_counts, pairs["key"].to_numpy(dtype=np.int64),
-                          pairs["n"].to_numpy(dtype=np.int64), tokens, types)
-    return model, counts
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame:
-    """Scores of ``docs`` (``doc_id``, ``text``, ``held_out``).
-
-    ``score`` is the model's log10 probability of the text, ``base_score`` that
-    of exact unigram counts with one added to each.  Rare tokens are sent to
-    their counts; their share of the base score comes back by text.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    norm = float(np.log10(model.tokens + model.types + 1))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        gains = np.log10(model.counts + 1.0)
-        for batch in batches:
-            for start, block in text_blocks(batch.column(3).to_pylist()):
-                tokens, stops = tokens_of(block)
-                text = np.repeat(np.arange(len(block)), np.diff(stops, prepend=0))
-                place = _places(model.words, tokens)
-                known = place >= 0
-                log = model.log_probabilities(_before(tokens), tokens)
-                total = [np.bincount(text, weights=x, minlength=len(block)) for x in (
-                    log, np.where(known, gains[place] if len(gains) else 0.0, 0.0), known)]
-                rare = np.flatnonzero(~known)
-                # Each text has a row of its own, under a key that is no token's, and one for each rare token.
-                rows = np.concatenate([np.arange(len(block)), text[rare]])
-                n, none = len(block), np.zeros(len(rare))
-                own = mix(np.arange(start, start + n, dtype=np.uint64) + tokens[stops - 1] + stops.astype(np.uint64))
-                columns = [pa.array(np.concatenate([own, tokens[rare]]).view(np.int64)),
-                           pa.array(np.concatenate([np.diff(stops, prepend=0), none.astype(np.int64)])),
-                           pa.array(np.concatenate([total[2].astype(np.int64), none.astype(np.int64)])),
-                           pa.array(np.concatenate([total[1], none])), pa.array(np.concatenate([total[0], none]))]
-                taken = pa.array(rows + start)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(i).take(taken) for i in range(3)] + columns,
-                    ["row", "doc_id", "held_out", "key", "n_tokens", "n_known", "gain", "score"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "held_out",
-                       "text").mapInArrow(scored, "row long, doc_id long, held_out boolean, key long, "
-                                                  "n_tokens long, n_known long, gain double, score double")
-    rare = F.col("n").isNotNull() & (F.col("n_tokens") == 0)
-    joined = (rows.join(counts, "key", "left")
-              .withColumn("n_known", F.col("n_known") + rare.cast("long"))
-              .withColumn("gain", F.col("gain") + F.when(rare, F.log10(F.col("n") + 1.0)).otherwise(0.0)))
-    return (joined.groupBy("row", "doc_id", "held_out")
-            .agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "gain", "score")))
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    (F.col("gain") - F.col("n_tokens") * norm).alias("base_score"), "score"))
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the stretches of an array between ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1,
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in all rows of a binary column, and the bounds of each row's own."""
+    rows = column.to_pylist()
+    size = np.dtype(kind).itemsize
+    return (np.frombuffer(b"".join(rows), dtype=kind),
+            np.cumsum([0, *(len(row) // size for row in rows)]))
+
+
+class TextBlock:
+    """Tokens of some texts as places in the sorted list of their distinct words."""
+
+    def __init__(self, words: bytes, places: bytes, stops: bytes, rows: bytes):
+        self.words = np.frombuffer(words, dtype=np.uint64)
+        # Places are stored byte by byte: first the lowest byte of all, and so on.
+        planes = np.frombuffer(places, dtype=np.uint8).reshape(4, -1)
+        self.place = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+        self.stops = np.frombuffer(stops, dtype=np.int64)
+        self.lengths = np.diff(self.stops, prepend=0)
+        self.ids = np.frombuffer(rows[:8 * len(self.stops)], dtype=np.int64)
+        self.held_out, self.no_id = np.frombuffer(rows[8 * len(self.stops):], dtype=bool).reshape(2, -1)
+        self.before = np.concatenate([self.place[-1:], self.place[:-1]])  # texts follow an end token
+
+
+class Shards:
+    """Where words and pairs are kept; ``spread`` are the words whose pairs are in all shards, in rising order."""
+
+    def __init__(self, number: int, spread: np.ndarray):
+        self.number, self.spread = number, spread
+        self.edges = np.array([(s << 64) // number for s in range(1, number)], dtype=np.uint64)
+
+    def spread_place(self, words: np.ndarray) -> np.ndarray:
+        """Position of each word among the spread ones, or -1."""
+        if not len(self.spread):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self.spread, words), len(self.spread) - 1)
+        return np.where(self.spread[at] == words, at, -1)
+
+    def pairs(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pairs of a block by shard: keys, first words' places and shards; and each token's pair."""
+        both, pair = np.unique(block.before.astype(np.uint64) << np.uint64(32) | block.place, return_inverse=True)
+        first = (both >> np.uint64(32)).astype(np.int64)
+        keys = mix(block.words[first] * _PAIR + block.words[both & np.uint64(0xFFFFFFFF)])
+        spread = self.spread_place(block.words)[first] >= 0
+        shard = np.searchsorted(self.edges, np.where(spread, keys, block.words[first]), side="right")
+        order = np.argsort(shard, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        return keys[order], first[order], shard[order], rank[pair]
+
+
+def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for start, block in text_blocks(batch.column(2).to_pylist(), TEXT_BYTES):
+            tokens, stops = tokens_of(block)
+            words, place = np.unique(tokens, return_inverse=True)
+            ids, held_out = (batch.column(i).slice(start, len(block)) for i in range(2))
+            flags = [held_out.to_numpy(zero_copy_only=False), ids.is_null().to_numpy(zero_copy_only=False)]
+            values = [words, place.astype(np.uint32).view(np.uint8).reshape(-1, 4).T, stops.astype(np.int64)]
+            rows = ids.fill_null(0).to_numpy().tobytes() + np.concatenate(flags).astype(bool).tobytes()
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([number]), "shard": pa.array([-1], pa.int32()),
+                **{name: pa.array([x.tobytes()], pa.binary()) for name, x in zip("abc", values, strict=True)},
+                "d": pa.array([rows], pa.binary())})
+            number += 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TextBlock]]:
+    for batch in batches:
+        for number, *parts in zip(*(batch.column(name).to_pylist() for name in ("block", *"abcd")), strict=True):
+            yield number, TextBlock(*parts)
+
+
+def _frequent(shards: int):
+    """Words of each block that may be among the most frequent ones, with their counts."""
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(batches):
+            counts = np.bincount(block.place)
+            many = counts * 2 * SPREAD_WORDS * shards >= len(block.place)
+            yield pa.RecordBatch.from_arrays([pa.array(block.words[many].view(np.int64)), pa.array(counts[many])],
+                                             ["word", "n"])
+
+    return frequent
+
+
+def _questions(shards: Shards):
+    """Distinct words and pairs of each block, with their counts in training texts, by shard."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in _blocks(batches):
+            learned = np.repeat(~block.held_out, block.lengths)
+            keys, first, shard, pair = shards.pairs(block)
+            words = np.concatenate([[0], np.searchsorted(block.words, shards.edges), [len(block.words)]])
+            pairs = np.searchsorted(shard, np.arange(shards.number + 1))
+            counts = [np.bincount(place[learned], minlength=n).astype(np.uint32)
+                      for place, n in ((block.place, len(block.words)), (pair, len(keys)))]
+            # A first word is given by its place in the row's own words, or among the spread ones.
+            spread = shards.spread_place(block.words)[first]
+            first = np.where(spread >= 0, spread + _SPREAD, first - words[shard]).astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(shards.number, number)), pa.array(np.arange(shards.number, dtype=np.int32)),
+                 _cut(block.words, words), _cut(counts[0], words), _cut(keys, pairs), _cut(counts[1], pairs),
+                 _cut(first, pairs)], ["block", "shard", *"abcde"])
+
+    return asked
+
+
+def _answers(spread: int):
+    """Build one shard's filter and look up what each block asks of it."""
+
+    def answered(table: pa.Table) -> pa.Table:
+        (words, word_rows), (pairs, pair_rows) = (_joined(table[name], np.uint64) for name in "ac")
+        words, word = np.unique(words, return_inverse=True)
+        pairs, one, pair = np.unique(pairs, return_index=True, return_inverse=True)
+        counts, pair_counts = (np.bincount(place, weights=_joined(table[name], np.uint32)[0], minlength=n).astype(
+            np.int64) for place, name, n in ((word, "b", len(words)), (pair, "d", len(pairs))))
+        levels, pair_levels = _level(counts), _level(pair_counts)
+        first = _joined(table["e"], np.uint32)[0][one].astype(np.int64)
+        own = first < _SPREAD
+        row = np.searchsorted(pair_rows, one[own], side="right") - 1
+        used = np.where(pair_counts > 0, LEAST[pair_levels] - DISCOUNT, 0.0)
+        left = LARGEST[levels] - np.bincount(word[word_rows[row] + first[own]], weights=used[own],
+                                             minlength=len(words))
+        # In quarters, which are whole numbers.
+        model = LogFrequencyFilter(np.concatenate([words, pairs, words * _LEFT]),
+                                   np.concatenate([levels, pair_levels, _level(4 * left)]))
+        sums = np.bincount(first[~own] - _SPREAD, weights=used[~own], minlength=spread).astype(np.float64)
+        top = np.arange(table.num_rows) == 0
+        return pa.table({
+            "block": table["block"], "shard": table["shard"],
+            "a": _cut(model.levels(words)[word], word_rows), "b": _cut(counts[word], word_rows),
+            "c": _cut(model.levels(pairs)[pair], pair_rows),
+            "d": _cut(model.levels(words * _LEFT)[word], word_rows),
+            "tokens": pa.array(top * counts.sum()), "types": pa.array(top * np.count_nonzero(counts)),
+            "used": pa.array([sums.tobytes()] + [None] * (table.num_rows - 1), pa.binary())})
+
+    return answered
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for row in batch.column(0).drop_null().to_pylist():
+            total = np.frombuffer(row) + (0 if total is None else total)
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["used"])
+
+
+def _scored(shards: Shards, used: np.ndarray, tokens: int, types: int):
+    """Scores of a block's texts from the block and the answers of all shards."""
+
+    def scored(table: pa.Table) -> pa.Table:
+        table = table.sort_by("shard")
+        block = TextBlock(*(table[name][0].as_py() for name in "abcd"))
+        answers = table.slice(1)
+        levels, counts, pair_levels, left_levels = (_joined(answers[name], kind)[0] for name, kind in (
+            ("a", np.uint8), ("b", np.int64), ("c", np.uint8), ("d", np.uint8)))
+        pair = shards.pairs(block)[3]
+        spread = shards.spread_place(block.words)
+        context, left = LARGEST[levels], LEAST[left_levels] / 4
+        left[spread >= 0] = context[spread >= 0] - used[spread[spread >= 0]]
+        new = (context == 0) | (left <= 0)
+        context[new] = left[new] = 1.0
+        single = (LEAST[levels] + 1) / (tokens + types + 1)
+        direct = np.where(pair_levels > 0, LEAST[pair_levels] - DISCOUNT, 0.0)
+        log = np.log10((direct[pair] + left[block.before] * single[block.place]) / context[block.before])
+        gain = np.log10(counts + 1.0) - np.log10(tokens + types + 1)
+        known, gain, score = (np.add.reduceat(x, block.stops - block.lengths) for x in (
+            (counts > 0).astype(np.int64)[block.place], gain[block.place], log))
+        return pa.table({
+            "doc_id": pa.array(block.ids, mask=block.no_id), "held_out": pa.array(block.held_out),
+            "n_tokens": pa.array(block.lengths), "n_known": pa.array(known),
+            "train_tokens": pa.array(np.full(len(known), tokens)), "base_score": pa.array(gain),
+            "score": pa.array(score)})
+
+    return scored
 
 
 def held_out_rows(id_column: str = "doc_id", parts: int = 7, part: int = 2) -> Column:
@@ -259,8 +296,33 @@ def held_out_rows(id_column: str = "doc_id", parts: int = 7, part: int = 2) -> C
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """Learn from the documents that are not held out, and score all of them."""
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"),
-                       F.coalesce(held_out_rows(), F.lit(False)).alias("held_out"))
-    model, counts = learn_language_model(rows.where("not held_out").select("text"))
-    return score_texts(rows, model, counts)
+    """Learn from the documents that are not held out, and score all of them.
+
+    ``score`` is the model's log10 probability of the text, ``base_score`` that
+    of exact unigram counts with one added to each.
+    """
+    spark = docs.sparkSession
+    folder = path_in(checkpoint_dir(spark), f"language-model-{uuid.uuid4().hex}")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = path_in(folder, name)
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out_rows(), F.lit(False)).alias("held_out"),
+                       F.col("text").cast("binary").alias("text"))
+    blocks = stored(rows.mapInArrow(_stored_blocks, _STORED), "blocks")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    number = max(LEAST_SHARDS, size // SHARD_BYTES)
+    frequent = (blocks.mapInArrow(_frequent(number), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                .orderBy(F.desc("n"), "word").limit(SPREAD_WORDS * number).collect())
+    shards = Shards(number, np.sort(np.array([row["word"] for row in frequent], dtype=np.int64).view(np.uint64)))
+    answers = stored(blocks.mapInArrow(_questions(shards), f"{_STORED}, e binary").groupBy("shard").applyInArrow(
+        _answers(len(frequent)), f"{_STORED}, tokens long, types long, used binary"), "answers")
+    tokens, types = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types"))).first()
+    used = sum((np.frombuffer(row["used"]) for row in answers.select("used").mapInArrow(_added, "used binary").collect()),
+               np.zeros(len(frequent)))
+    return (blocks.unionByName(answers.select(*blocks.columns)).groupBy("block")
+            .applyInArrow(_scored(shards, used, tokens, types),
+                          "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                          "base_score double, score double"))

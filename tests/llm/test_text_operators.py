@@ -183,6 +183,21 @@ def test_language_model_counts_and_gain(spark, docs, texts):
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
+def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
+    # Over 2**19 tokens, where a pair that occurs once is less than 2**-18 of all.
+    rng = random.Random(11)
+    rows = [" ".join(f"w{rng.randrange(3000)}" for _ in range(6000)) for _ in range(110)]
+    learned = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 != 2]
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 == 2]
+    once = "harbour lantern velvet copper thistle"
+    odd = [(learned[0], once), (held[0], once), (held[1], " ".join(reversed(once.split())))]
+    docs = spark.createDataFrame([*enumerate(rows), *odd], "doc_id long, text string").repartition(4)
+    got = by_id(language_model.score_documents(docs))
+    assert got[held[0]]["train_tokens"] > 1 << 19
+    assert got[held[0]]["base_score"] == pytest.approx(got[held[1]]["base_score"])
+    assert got[held[0]]["score"] > got[held[1]]["score"] + 4
+
+
 def test_personal_data_and_discovery(spark):
     # All addresses and numbers are made up.
     rows = [None, "", "no data", "mail a.b@c.de.fg_x@y.zz now", "ip 1.2.3.4 and 1.2.3.400 1.2.3",
