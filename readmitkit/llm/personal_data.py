@@ -6,7 +6,8 @@ identifier behind the same words is an instance of it.  Patterns and instances
 form a graph that is scored in rounds: a pattern is as good as the share of its
 distinct instances that are believed to be of one kind, and an instance is
 believed when good patterns lead to it.  So identifiers in unknown forms are
-found where known ones are usual.
+found where known ones are usual, and their other contexts can become patterns
+in the next round.
 
 Everything runs as DataFrame expressions.  Positions are code points.  Nulls
 count as empty texts and have no spans.  Repeated rows give repeated results,
@@ -91,9 +92,8 @@ def score_instances(matches: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     links = matches.where("context is not null and (valid or kind = 'other')").select("context", "value").distinct()
     sizes = links.groupBy("context").agg(F.count("*").alias("instances"))
     seeds = matches.where("valid").select("value", "kind").distinct().withColumn("belief", F.lit(1.0))
-    # Only contexts of seeds can become patterns.
-    known = links.join(seeds, "value").select("context").distinct()
-    links = links.join(known, "context").join(sizes, "context").checkpoint()
+    # No instance counts more than once, so contexts of fewer instances can't get enough support in any round.
+    links = links.join(sizes.where(F.col("instances") >= LEAST_SUPPORT), "context").checkpoint()
     beliefs = seeds
     for _ in range(rounds):
         patterns = (links.join(beliefs, "value").groupBy("context", "kind", "instances")

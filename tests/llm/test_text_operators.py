@@ -216,6 +216,16 @@ def test_personal_data_and_discovery(spark):
     assert masked[28]["text"] == "please reach desk [phone] soon" and masked[0]["text"] is None
 
 
+def test_discovered_identifiers_lead_to_new_contexts(spark):
+    # All numbers are made up.  No phone number of known form stands behind "dial extension".
+    rows = [f"please reach desk +1 (212) 555-{i:04d} soon" for i in range(200)]
+    rows += [f"please {words} 77-{i:04d} soon" for i in range(20) for words in ("reach desk", "dial extension")]
+    rows += ["please dial extension 77-0900 soon", "please dial extension 77-0901 soon", "take the bus 77-0902 soon"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = by_id(personal_data.personal_data(docs))
+    assert [got[i]["spans"] for i in range(240, 243)] == ["phone:22:29", "phone:22:29", ""]
+
+
 def test_benchmark_passages_with_edits(spark):
     rng = random.Random(3)
     vocabulary = [f"{a}{b}" for a in "bcdfghklmnprstvz" for b in ("ando", "erim", "olu", "ista", "ek", "una")]
