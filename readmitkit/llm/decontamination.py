@@ -6,7 +6,9 @@ all through each document:
 
 1. A window within the allowed edits of an item must share a certain number of
    word triples with it.  Windows with fewer triples of items of their length
-   are left out; none that could match is lost.
+   are left out; none that could match is lost.  As words can be missing, a
+   window may run past the end of its text by the allowed edits; its places
+   there are empty.
 2. The others are embedded by random walks (CGK): a walk repeats or advances
    each word by a coin that depends on the word and the step, so that texts
    with few edits fall into step again and agree in most places.  Some places
@@ -99,15 +101,18 @@ class BenchmarkIndex:
                 self.sampled[walk, length, (places * 2 * length).astype(int)] = True
         flat = np.concatenate(self.words or [hashes[:0]])
         sizes = np.array([len(x) for x in self.words], dtype=np.int64)
-        keys = self.keys(flat, np.cumsum(sizes) - sizes, sizes)
+        keys = self.keys(flat, np.cumsum(sizes) - sizes, sizes, np.cumsum(sizes))
         self.order = np.argsort(keys, axis=1, kind="stable")
         self.sorted_keys = np.take_along_axis(keys, self.order, axis=1)
 
-    def keys(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Key of each window in each walk: sampled places of its random-walk embedding."""
+    def keys(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Key of each window in each walk: sampled places of its random-walk embedding.
+
+        ``ends`` are where the windows' words stop, which can be before their full length.
+        """
         out = np.empty((self.walks, len(starts)), dtype=np.uint64)
         for walk in range(self.walks):
-            at, ends = starts.copy(), starts + lengths
+            at = starts.copy()
             key = mix(lengths.astype(np.uint64) + np.uint64(walk << 32))
             for step in range(2 * int(lengths.max()) if len(lengths) else 0):
                 inside = at < ends
@@ -119,8 +124,8 @@ class BenchmarkIndex:
             out[walk] = key
         return out
 
-    def windows(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of the windows with enough word triples of the benchmark."""
+    def windows(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, lengths and ends of the windows with enough word triples of the benchmark."""
         triple = triple_hashes(hashes)
         place = np.flatnonzero(self.known[triple >> np.uint64(42)])
         at = np.minimum(np.searchsorted(self.triples, triple[place]), len(self.triples) - 1)
@@ -149,13 +154,12 @@ class BenchmarkIndex:
             starts.append(found)
             lengths.append(np.full(len(found), length))
         if not starts:
-            return place[:0], place[:0]
+            return place[:0], place[:0], place[:0]
         starts, lengths = np.concatenate(starts), np.concatenate(lengths)
-        inside = starts + lengths <= len(hashes)
-        starts, lengths = starts[inside], lengths[inside]
-        text = np.searchsorted(words.bounds, starts, side="right") - 1
-        inside = starts + lengths <= words.bounds[text + 1]
-        return starts[inside], lengths[inside]
+        stops = words.bounds[np.searchsorted(words.bounds, starts, side="right")]
+        inside = starts + lengths <= stops + (EDITS_PER_WORD * lengths).astype(np.int64)
+        starts, lengths, stops = starts[inside], lengths[inside], stops[inside]
+        return starts, lengths, np.minimum(starts + lengths, stops)
 
     def matches(self, block: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, edits, first word)`` for each item in each text, at its best place."""
@@ -163,10 +167,10 @@ class BenchmarkIndex:
         hashes = words.hashes()
         if len(hashes) < MIN_WORDS or not self.words:
             return
-        starts, lengths = self.windows(words, hashes)
+        starts, lengths, ends = self.windows(words, hashes)
         if not len(starts):
             return
-        keys, found = self.keys(hashes, starts, lengths), set()
+        keys, found = self.keys(hashes, starts, lengths, ends), set()
         for walk in range(self.walks):
             left = np.searchsorted(self.sorted_keys[walk], keys[walk], side="left")
             right = np.searchsorted(self.sorted_keys[walk], keys[walk], side="right")

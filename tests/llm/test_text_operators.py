@@ -245,3 +245,20 @@ def test_benchmark_passages_with_edits(spark):
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_documents(docs, benchmark).collect()}
     assert not got - want
     assert len(got) >= 0.95 * len(want)
+
+
+def test_benchmark_passages_with_missing_words_at_the_end_of_a_text():
+    rng = random.Random(8)
+    vocabulary = [f"{a}{b}" for a in "bcdfghklmnprstvz" for b in ("ando", "erim", "olu", "ista", "ek", "una")]
+    items = [[rng.choice(vocabulary) for _ in range(rng.randint(7, 60))] for _ in range(200)]
+    index = decontamination.BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    for before in (0, 50):
+        texts = []
+        for item in items:
+            w = item[:]
+            for _ in range(rng.randint(1, min(2, int(0.15 * len(w))))):
+                del w[rng.randrange(len(w))]
+            texts.append(" ".join([rng.choice(vocabulary) for _ in range(before)] + w).encode())
+        got = {(text, item) for text, item, _, _ in index.matches(texts)}
+        assert all(text == item for text, item in got)
+        assert len(got) >= 0.95 * len(items)
