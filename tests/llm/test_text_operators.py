@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from readmitkit.llm import (
     bpe,
     decontamination,
@@ -120,6 +121,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    one, two, three, four = (made_up(s, 200) for s in (31, 32, 33, 34))
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, two), (7, three), (6, three), (7, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == sorted([(1, one), (5, two), (6, three), (7, four)])
+
+
 def test_repeated_passages(docs, texts):
     seen = collections.Counter(tuple(w[i:i + 35]) for w in map(words, texts) for i in range(len(w) - 34))
     got = by_id(passages.without_repeated_passages(docs))
