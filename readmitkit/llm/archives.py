@@ -10,7 +10,8 @@ Pages with equal payloads are stored once: the page with the smallest id has a
 ``response`` record, the others ``revisit`` records that refer to it.
 Payloads under ``min_shared_bytes`` are always stored.  A null html is an
 empty payload; a null url is replaced by the record's own id.  Rows without a
-page id are not archived.  Ids must be unique.
+page id are always stored, under a generated record id, and are read back
+without a page id.  Other ids must be unique.
 """
 
 from __future__ import annotations
@@ -40,16 +41,17 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RESULT = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, first_id: int | None,
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, first_id: int | None,
                 date: str) -> bytes:
     """One uncompressed WARC record; ``first_id`` names the page whose payload is the same."""
-    revisit = first_id is not None and first_id != page_id
-    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else f"{_ID}{page_id}"
+    revisit = None not in (page_id, first_id) and first_id != page_id
+    name = uuid.uuid4().urn if page_id is None else f"{_ID}{page_id}"
+    target = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else name
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if revisit else http + payload
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-             f"WARC-Record-ID: <{_ID}{page_id}>", f"WARC-Target-URI: {target}", f"WARC-Date: {date}",
+             f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {target}", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response",
              f"Content-Length: {len(block)}"]
     if revisit:
@@ -174,8 +176,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = (pages.where("page_id is not null")
-            .select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
+    rows = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
             .withColumn("digest", F.sha2("payload", 256)))
     shared = (rows.where(F.length("payload") >= min_shared_bytes).groupBy("digest")
               .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
@@ -199,7 +200,7 @@ def _read_packages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 digest, kind = warc["warc-payload-digest"].removeprefix("sha256:"), warc["warc-type"]
                 if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
                     raise ValueError(f"a payload in {path} doesn't have the digest of its record")
-                number, first = (int(x.strip("<>").removeprefix(_ID)) if x else None
+                number, first = (int(x.strip("<>").removeprefix(_ID)) if x and _ID in x else None
                                  for x in (warc["warc-record-id"], warc.get("warc-refers-to")))
                 rows.append((number, int(http["content-length"]), digest, kind, first))
         columns = [list(x) for x in zip(*rows, strict=True)]

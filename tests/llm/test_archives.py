@@ -26,6 +26,16 @@ def test_pages_round_trip(spark, tmp_path):
     assert archives.read_archives(archives.write_archives(pages.limit(0), str(tmp_path / "none"))).count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    same = "<p>" + "x" * 200
+    pages = spark.createDataFrame([(None, None, same), (None, "u", same), (3, "u", same), (4, "u", same), (None, "u", None)],
+                                  "page_id long, url string, html string")
+    got = archives.read_archives(archives.write_archives(pages, str(tmp_path / "out"))).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"] or 0) for r in got) == [
+        (0, 0, "response", 0), (0, 203, "response", 0), (0, 203, "response", 0), (3, 203, "response", 0),
+        (4, 203, "revisit", 3)]
+
+
 def test_directory_of_many_members_needs_zip64(tmp_path):
     path = str(tmp_path / "many.zip")
     with zipfile.ZipFile(path, "w") as package:
