@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,11 @@ from readmitkit.llm import (
     passages,
     personal_data,
     quality,
+    ranked_search,
     simhash,
     token_counts,
 )
+from readmitkit.session import checkpoint_dir, path_in
 from readmitkit.sources.tables import read_table
 
 
@@ -78,3 +81,10 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model of the training documents."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, by ranked search."""
+    path = path_in(checkpoint_dir(spark), f"index-{uuid.uuid4().hex}")
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents"), path)
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"))
