@@ -1,24 +1,26 @@
 """Benchmark passages in documents, exact or with some words changed.
 
-Texts are compared as sequences of lower-case words without punctuation.  For
-every length of a benchmark item, the windows of that many words are looked at
+Texts are compared as sequences of lower-case words without punctuation.  Long
+items are looked for by parts of at most ``PART_WORDS`` words: of the parts of a
+copy with the allowed edits, one at least has no more than its own share of
+them.  For every length of a part, the windows of that many words are looked at
 all through each document:
 
-1. A window within the allowed edits of an item must share a certain number of
-   word triples with it.  Windows with fewer triples of items of their length
+1. A window within the allowed edits of a part must share a certain number of
+   word triples with it.  Windows with fewer triples of parts of their length
    are left out; none that could match is lost.  As words can be missing, a
    window may run past the end of its text by the allowed edits; its places
    there are empty.
 2. The others are embedded by random walks (CGK): a walk repeats or advances
    each word by a coin that depends on the word and the step, so that texts
    with few edits fall into step again and agree in most places.  Some places
-   of the embedding are sampled as a key, and windows with an item's key are
+   of the embedding are sampled as a key, and windows with a part's key are
    its candidates.  Walks are repeated until the target recall is reached.
-3. Each candidate is verified by its exact edit distance to the item.
+3. Each candidate is verified by the exact edit distance of the whole item.
 
-Null and empty texts match nothing, and so do items of fewer than
-``MIN_WORDS`` words, which ordinary text contains by chance.  Repeated items
-are each reported.  Benchmarks are taken in blocks of ``BLOCK_ITEMS`` items,
+Items of fewer than ``MIN_WORDS`` words allow no edits and are looked up as they
+are.  Null and empty texts match nothing, and neither do items without a word.
+Repeated items are each reported.  Benchmarks are taken in blocks of ``BLOCK_ITEMS`` items,
 so that what a task holds of them is bounded.
 """
 
@@ -32,13 +34,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmitkit.llm.words import Words, mix, text_blocks
+from readmitkit.llm.words import Words, mix, text_blocks, windows_within
 
 MIN_WORDS = 6
 BLOCK_ITEMS = 50_000
 EDITS_PER_WORD = 0.15
 SAMPLED = 3
-#: Share of embedded places that agree between an item and a copy with the allowed edits.
+PART_WORDS = 32
+#: Share of embedded places that agree between a part and a copy with the allowed edits.
 AGREEMENT = 0.65
 STRETCH = 3
 _NEXT = np.uint64(0x8CB92BA72F3D8DD7)
@@ -55,6 +58,26 @@ def triple_hashes(hashes: np.ndarray) -> np.ndarray:
     return mix((hashes[:-2] * _NEXT + hashes[1:-1]) * _NEXT + hashes[2:])
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the words from each one on; runs past the end go on at the beginning."""
+    run = hashes.copy()
+    for step in range(1, length):
+        run = mix(run * _NEXT + np.roll(hashes, -step))
+    return run
+
+
+def short_items(items: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length under ``MIN_WORDS``, hashes of the items of that length, in order, and which items these are."""
+    found = {}
+    for length in range(1, MIN_WORDS):
+        some = np.array([i for i, words in enumerate(items) if len(words) == length], dtype=np.int64)
+        if len(some):
+            runs = np.concatenate([run_hashes(items[i], length)[:1] for i in some])
+            order = np.argsort(runs, kind="stable")
+            found[length] = runs[order], some[order]
+    return found
+
+
 def edit_distance(item: list, text: list) -> tuple[int, int]:
     """Least edits from ``item`` to any stretch of ``text``, and where the stretch ends."""
     item, text = np.asarray(item), np.asarray(text)
@@ -76,14 +99,22 @@ class BenchmarkIndex:
         words = Words([plain(text) for _, text in items] or [b""])
         hashes = words.hashes()
         split = [hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
-        kept = [i for i, x in enumerate(split) if len(x) >= MIN_WORDS and i < len(items)]
+        kept = [i for i, x in enumerate(split) if len(x) and i < len(items)]
         self.ids = [items[i][0] for i in kept]
         self.words = [split[i] for i in kept]
         self.edits = [int(edits_per_word * len(x)) for x in self.words]
-        self.lengths = np.unique([len(x) for x in self.words]).astype(np.int64)
-        # For each triple, the lengths of the items that have it, as positions in ``lengths``.
-        triples = np.concatenate([triple_hashes(x) for x in self.words] or [hashes[:0]])
-        sizes = np.repeat([len(x) for x in self.words], [len(x) - 2 for x in self.words]).astype(np.int64)
+        self.short = short_items(self.words)
+        #: Item and first word of each part, and its words.
+        self.places, self.parts = [], []
+        for item, x in enumerate(self.words):
+            if len(x) >= MIN_WORDS:
+                cuts = np.linspace(0, len(x), math.ceil(len(x) / PART_WORDS) + 1).astype(int).tolist()
+                self.places += [(item, cut) for cut in cuts[:-1]]
+                self.parts += [x[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        self.lengths = np.unique([len(x) for x in self.parts]).astype(np.int64)
+        # For each triple, the lengths of the parts that have it, as positions in ``lengths``.
+        triples = np.concatenate([triple_hashes(x) for x in self.parts] or [hashes[:0]])
+        sizes = np.repeat([len(x) for x in self.parts], [len(x) - 2 for x in self.parts]).astype(np.int64)
         self.triples, number = np.unique(triples, return_inverse=True)
         pairs = np.unique(number * (len(self.lengths) + 1) + np.searchsorted(self.lengths, sizes))
         self.length_of = pairs % (len(self.lengths) + 1)
@@ -99,8 +130,8 @@ class BenchmarkIndex:
             places = draws.random(SAMPLED)
             for length in self.lengths:
                 self.sampled[walk, length, (places * 2 * length).astype(int)] = True
-        flat = np.concatenate(self.words or [hashes[:0]])
-        sizes = np.array([len(x) for x in self.words], dtype=np.int64)
+        flat = np.concatenate(self.parts or [hashes[:0]])
+        sizes = np.array([len(x) for x in self.parts], dtype=np.int64)
         keys = self.keys(flat, np.cumsum(sizes) - sizes, sizes, np.cumsum(sizes))
         self.order = np.argsort(keys, axis=1, kind="stable")
         self.sorted_keys = np.take_along_axis(keys, self.order, axis=1)
@@ -161,11 +192,9 @@ class BenchmarkIndex:
         starts, lengths, stops = starts[inside], lengths[inside], stops[inside]
         return starts, lengths, np.minimum(starts + lengths, stops)
 
-    def matches(self, block: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
-        """``(text, item, edits, first word)`` for each item in each text, at its best place."""
-        words = Words([plain(text) for text in block])
-        hashes = words.hashes()
-        if len(hashes) < MIN_WORDS or not self.words:
+    def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, text and first word of each possible copy; one of several that lie close together."""
+        if len(hashes) < MIN_WORDS or not self.parts:
             return
         starts, lengths, ends = self.windows(words, hashes)
         if not len(starts):
@@ -175,22 +204,42 @@ class BenchmarkIndex:
             left = np.searchsorted(self.sorted_keys[walk], keys[walk], side="left")
             right = np.searchsorted(self.sorted_keys[walk], keys[walk], side="right")
             for window in np.flatnonzero(right > left):
-                found.update((int(item), int(starts[window]))
-                             for item in self.order[walk, left[window]:right[window]])
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        before, covered = -1, 0
-        for item, start in sorted(found):
-            if item == before and start < covered:
-                continue
-            text = int(np.searchsorted(words.bounds, start, side="right")) - 1
-            size, edits = len(self.words[item]), self.edits[item]
-            first = max(int(words.bounds[text]), start - edits)
-            last = min(int(words.bounds[text + 1]), start + size + 2 * edits + 1)
-            distance, end = edit_distance(self.words[item], hashes[first:last])
-            if distance <= edits:
-                place = max(0, first + end - size - int(words.bounds[text]))
-                best[text, item] = min(best.get((text, item), (distance, place)), (distance, place))
-                before, covered = item, start + edits + 1
+                for part in self.order[walk, left[window]:right[window]]:
+                    item, cut = self.places[part]
+                    found.add((item, int(np.searchsorted(words.bounds, starts[window], side="right")),
+                               int(starts[window]) - cut))
+        before, covered = None, 0
+        for item, text, start in sorted(found):
+            if (item, text) != before or start > covered:
+                before, covered = (item, text), start + self.edits[item]
+                yield item, text - 1, start
+
+    def verified(self, words: Words, hashes: np.ndarray, text: int, item: int, start: int) -> tuple[int, int]:
+        """Edits and place of an item's best copy that starts near a word or up to the allowed edits after it."""
+        size, edits, begin = len(self.words[item]), self.edits[item], int(words.bounds[text])
+        first = max(begin, start - edits)
+        last = min(int(words.bounds[text + 1]), start + size + 3 * edits + 1)
+        distance, end = edit_distance(self.words[item], hashes[first:last])
+        return distance, max(0, first + end - size - begin)
+
+    def matches(self, block: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, edits, first word)`` for each item in each text, at its best place."""
+        words = Words([plain(text) for text in block])
+        hashes = words.hashes()
+        best = {}
+        for length, (runs, items) in self.short.items():
+            found = np.flatnonzero(windows_within(words.bounds, length))
+            run = run_hashes(hashes, length)[found]
+            left, right = (np.searchsorted(runs, run, side=side) for side in ("left", "right"))
+            for window in np.flatnonzero(right > left)[::-1].tolist():
+                start = int(found[window])
+                text = int(np.searchsorted(words.bounds, start, side="right")) - 1
+                for item in items[left[window]:right[window]].tolist():
+                    best[text, item] = 0, start - int(words.bounds[text])
+        for item, text, start in self.candidates(words, hashes):
+            found = self.verified(words, hashes, text, item, start)
+            if found[0] <= self.edits[item]:
+                best[text, item] = min(best.get((text, item), found), found)
         for (text, item), (distance, place) in best.items():
             yield text, item, distance, place
 
