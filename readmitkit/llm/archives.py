@@ -211,7 +211,8 @@ def _read_packages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def read_archives(packages: DataFrame) -> DataFrame:
     """One row per record of the packages whose paths are given; payloads are checked."""
-    return packages.select("path").repartition("path").mapInArrow(_read_packages, RESULT)
+    # A given number of partitions is kept, however little the paths themselves take.
+    return packages.select("path").repartition(max(1, packages.count())).mapInArrow(_read_packages, RESULT)
 
 
 def archive_and_read_back(pages: DataFrame) -> DataFrame:
