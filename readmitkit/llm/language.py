@@ -76,16 +76,21 @@ class Profiles:
         return self.languages[best], float(1 - apart[best] / (self.size * len(own)))
 
 
+def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """About so many rows of each language, of the columns ``id``, ``text`` and ``lang``."""
+    labelled = labelled.where("lang is not null").select("id", "text", "lang")
+    sizes = labelled.groupBy("lang").count()
+    share = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1_000_000)) * F.col("count")
+    return labelled.join(F.broadcast(sizes), "lang").where(share < per_language * 1_000_000)
+
+
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
                    per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
     """Profiles from the columns ``id``, ``text`` and ``lang``.
 
     About ``per_language`` rows of each language are used, whole texts each.
     """
-    labelled = labelled.where("lang is not null").select("id", "text", "lang")
-    sizes = labelled.groupBy("lang").count()
-    share = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1_000_000)) * F.col("count")
-    sample = labelled.join(F.broadcast(sizes), "lang").where(share < per_language * 1_000_000)
+    sample = labelled_sample(labelled, per_language)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,9 +125,24 @@ def held_out_rows(id_column: str = "doc_id", parts: int = 5) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % parts == 0
 
 
+def learning_rows(docs: DataFrame) -> DataFrame:
+    """Documents that are not held out."""
+    return docs.where(~held_out_rows()).select(F.col("doc_id").alias("id"), "text", "lang")
+
+
 def profiles_of_documents(docs: DataFrame) -> Profiles:
     """Profiles from the documents that are not held out."""
-    return learn_profiles(docs.where(~held_out_rows()).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return learn_profiles(learning_rows(docs))
+
+
+def least_usual_score(docs: DataFrame, profiles: Profiles) -> float:
+    """Half of what 99 % of a sample of labelled documents score in their own language.
+
+    A text below it is in none of the known languages.  Without labels it is 0.
+    """
+    rows = labelled_sample(learning_rows(docs)).select("lang", language_of(F.col("text"), profiles).alias("found"))
+    low = rows.where("found.lang_pred = lang").agg(F.percentile_approx("found.score", 0.01, 10_000)).first()[0]
+    return (low or 0.0) / 2
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
