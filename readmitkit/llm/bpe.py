@@ -10,29 +10,35 @@ pieces therefore take time in proportion to n log n.
 Most pieces are short words, so the trees of many pieces stand in one array and
 take each step together.
 
-Nulls count as empty texts and give no ids.  Encodings of pieces are kept in a
-bounded cache per worker, since most pieces of a corpus repeat.
+Nulls count as empty texts and give no ids.  Encodings of pieces are kept while
+a task runs, in a cache of bounded size, since most pieces of a corpus repeat.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readmitkit.llm.words import give_back_memory
+
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                  r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SPACE_RUN = regex.compile(r"\s(?: |\Z)").search
-CACHED_PIECES = 400_000
-BLOCK_CHARACTERS = 4_000_000
+CACHED_BYTES = 96_000_000
+ENTRY_BYTES = 200
+BLOCK_CHARACTERS = 2_000_000
 SHORT_PIECE = 62
 PIECES_TOGETHER = 4096
 _NO_PAIR = 1 << 62
@@ -43,7 +49,7 @@ class PieceCache:
     """Values of texts that are put together from the values of their pieces.
 
     ``learn`` gives the values of new pieces, ``join`` that of a text from
-    those of its parts.
+    those of its parts.  ``size`` is about the memory that the values take.
     """
 
     def __init__(self, pattern: str, learn: Callable[[list[str]], Iterable], join: Callable[[Iterable], object]):
@@ -51,6 +57,12 @@ class PieceCache:
         self.learn, self.join = learn, join
         self.pieces: dict[str, object] = {}
         self.words: dict[str, object] = {}
+        self.size = 0
+
+    def clear(self) -> None:
+        self.pieces.clear()
+        self.words.clear()
+        self.size = 0
 
     def values(self, texts: Iterable[str | None]) -> Iterator:
         """The value of each text, in blocks of bounded size; a missing text counts as an empty one."""
@@ -67,9 +79,8 @@ class PieceCache:
         """No piece crosses a single space between visible characters, so most
         texts are looked up by what stands between their spaces."""
         split, join, pieces, words = self.split, self.join, self.pieces, self.words
-        for cache in (pieces, words):
-            if len(cache) > CACHED_PIECES:
-                cache.clear()
+        if self.size > CACHED_BYTES:
+            self.clear()
         parts = []
         for text in texts:
             first, *rest = [text] if SPACE_RUN(text) else text.split(" ")
@@ -80,6 +91,8 @@ class PieceCache:
         pieces.update(zip(new, self.learn(new)))
         for word, inside in cut.items():
             words[word] = join(map(pieces.__getitem__, inside))
+        # A text without spaces counts twice: as a word, and by its pieces.
+        self.size += sum(5 * len(text) + ENTRY_BYTES for text in chain(new, cut))
         return [join(chain(map(pieces.__getitem__, first), map(words.__getitem__, rest))) for first, rest in parts]
 
 
@@ -90,28 +103,28 @@ class Codec:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.cache = PieceCache(pattern, self.merge_all, lambda parts: tuple(chain.from_iterable(parts)))
+        self.cache = PieceCache(pattern, self.merge_all, b"".join)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         pairs = {(ranks[token[:i]] << 32 | ranks[token[i:]]): rank for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
         self.pairs = np.array(sorted(pairs))
         self.pair_ranks = np.array([pairs[pair] for pair in self.pairs.tolist()])
 
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[tuple[int, ...]]:
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
-        return self.cache.values(texts)
+        return (np.frombuffer(ids, dtype=np.int32) for ids in self.cache.values(texts))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def merge_all(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        """Token ids of each piece; those of like length are merged together."""
+    def merge_all(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece, four bytes each; pieces of like length are merged together."""
         data = [piece.encode() for piece in pieces]
-        out = [(self.ranks[piece],) if piece in self.ranks else None for piece in data]
+        out = [self.ranks[piece].to_bytes(4, sys.byteorder) if piece in self.ranks else None for piece in data]
         left = sorted((i for i, ids in enumerate(out) if ids is None), key=lambda i: len(data[i]))
         while left and len(data[left[-1]]) > SHORT_PIECE:
             i = left.pop()
-            out[i] = tuple(self.merge(data[i]))
+            out[i] = np.array(self.merge(data[i]), dtype=np.int32).tobytes()
         for start in range(0, len(left), PIECES_TOGETHER):
             some = left[start:start + PIECES_TOGETHER]
             for i, ids in zip(some, self.merge_together([data[i] for i in some])):
@@ -124,8 +137,8 @@ class Codec:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (right >= 0), self.pair_ranks[at] << 32 | position, _NO_PAIR)
 
-    def merge_together(self, pieces: list[bytes]) -> Iterator[tuple[int, ...]]:
-        """Token ids of several short pieces, one merge of each at a time.
+    def merge_together(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Token ids of several short pieces, four bytes each, one merge of each at a time.
 
         Row by row, ``token`` holds the token that starts at each position, and
         ``after`` and ``before`` the positions of its neighbours.  The column
@@ -160,9 +173,9 @@ class Codec:
             while changed[0, 0] > 1:
                 changed >>= 1
                 tree[rows, changed] = np.minimum(tree[rows, 2 * changed], tree[rows, 2 * changed + 1])
-        ids = token[token >= 0].tolist()
-        stops = np.cumsum((token >= 0).sum(axis=1)).tolist()
-        return (tuple(ids[start:stop]) for start, stop in zip([0, *stops], stops))
+        ids = token[token >= 0].astype(np.int32).tobytes()
+        stops = (4 * np.cumsum((token >= 0).sum(axis=1))).tolist()
+        return (ids[start:stop] for start, stop in zip([0, *stops], stops))
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece of any length that is not a token itself."""
@@ -214,6 +227,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+@contextmanager
+def task_cache(model):
+    """Use a model with a piece cache, which is emptied at the end, as workers outlive their tasks."""
+    try:
+        yield model
+    finally:
+        model.cache.clear()
+        give_back_memory()
+
+
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
     return Codec(read_ranks(path))
@@ -222,9 +245,13 @@ def codec(path: str) -> Codec:
 def encoded(text: Column, ranks_path: str) -> Column:
     """Token ids of a text column as ``array<int>``; null gives an empty array."""
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(codec(ranks_path).encode_all(texts)), dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_cache(codec(ranks_path)) as model:
+            for texts in batches:
+                rows = list(model.encode_all(text.as_py() for text in texts))
+                stops = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(stops, np.concatenate(rows or [np.empty(0, np.int32)]))
 
     return ids(text)
 
@@ -248,16 +275,17 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_i
     merged nor dropped; repeated rows give repeated results.
     """
 
+    def digest(model: Codec, numbers: dict[int, str], ids: list[int]) -> tuple[int, str, str]:
+        listed = " ".join(map(numbers.__getitem__, ids)).encode()
+        return len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(model.decode(ids)).hexdigest()
+
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(texts: pd.Series) -> pd.DataFrame:
-        model = codec(ranks_path)
-        numbers = {i: str(i) for i in model.tokens}
-        rows = []
-        for ids in model.encode_all(texts):
-            listed = " ".join(map(numbers.__getitem__, ids)).encode()
-            rows.append((len(ids), hashlib.sha256(listed).hexdigest(),
-                         hashlib.sha256(model.decode(ids)).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        with task_cache(codec(ranks_path)) as model:
+            numbers = {i: str(i) for i in model.tokens}
+            for texts in batches:
+                yield pd.DataFrame([digest(model, numbers, ids.tolist()) for ids in model.encode_all(texts)],
+                                   columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return (docs.select(F.col(id_column).alias("doc_id"), digests(F.col(text_column)).alias("made"))
             .select("doc_id", "made.*"))

@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmitkit.llm.words import Words, mix, text_blocks, windows_within
+from readmitkit.llm.words import Words, by_task, mix, text_blocks, windows_within
 
 MIN_WORDS = 6
 BLOCK_ITEMS = 50_000
@@ -256,7 +256,6 @@ def benchmark_blocks(benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> It
 def benchmark_matches(text: Column, index: BenchmarkIndex) -> Column:
     """Items found in a text column: an array of item, edits and position in words."""
 
-    @F.pandas_udf("array<struct<item_id: long, edits: int, first_word: int>>")
     def found(texts: pd.Series) -> pd.Series:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for first, block in text_blocks(texts):
@@ -264,7 +263,8 @@ def benchmark_matches(text: Column, index: BenchmarkIndex) -> Column:
                 out[first + row].append({"item_id": index.ids[item], "edits": edits, "first_word": place})
         return pd.Series(out)
 
-    return found(text.cast("binary"))
+    kind = "array<struct<item_id: long, edits: int, first_word: int>>"
+    return F.pandas_udf(by_task(found), kind)(text.cast("binary"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

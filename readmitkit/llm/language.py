@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readmitkit.llm.words import by_task
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 2000
@@ -112,12 +114,11 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
 def language_of(text: Column, profiles: Profiles) -> Column:
     """Struct ``(lang_pred, score)`` of a text column."""
 
-    @F.pandas_udf("lang_pred string, score double")
     def found(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.nearest(text or "") for text in texts],
                             columns=["lang_pred", "score"])
 
-    return found(text)
+    return F.pandas_udf(by_task(found), "lang_pred string, score double")(text)
 
 
 def held_out_rows(id_column: str = "doc_id", parts: int = 5) -> Column:
@@ -141,7 +142,9 @@ def least_usual_score(docs: DataFrame, profiles: Profiles) -> float:
     A text below it is in none of the known languages.  Without labels it is 0.
     """
     rows = labelled_sample(learning_rows(docs)).select("lang", language_of(F.col("text"), profiles).alias("found"))
-    low = rows.where("found.lang_pred = lang").agg(F.percentile_approx("found.score", 0.01, 10_000)).first()[0]
+    # A filter on the prediction would be moved before the sampling, and so predict for all documents.
+    right = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.score"))
+    low = rows.agg(F.percentile_approx(right, 0.01, 10_000)).first()[0]
     return (low or 0.0) / 2
 
 

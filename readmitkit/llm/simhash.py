@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readmitkit.llm.components import connected_components
-from readmitkit.llm.words import word_lists
+from readmitkit.llm.words import by_task, word_lists
 from readmitkit.session import checkpoint_dir
 
 HASH_SEED = 42
@@ -60,13 +60,12 @@ def fingerprint_of(text: bytes, shingle_words: int = 3) -> int:
 def fingerprints(text: Column, shingle_words: int = 3) -> Column:
     """SimHash of a text column as a signed ``long`` with the fingerprint's 64 bits."""
 
-    @F.pandas_udf("long")
     def made(texts: pd.Series) -> pd.Series:
         values = np.fromiter((fingerprint_of(text or b"", shingle_words) for text in texts),
                              dtype=np.uint64, count=len(texts))
         return pd.Series(values.view(np.int64))
 
-    return made(text.cast("binary"))
+    return F.pandas_udf(by_task(made), "long")(text.cast("binary"))
 
 
 def _add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

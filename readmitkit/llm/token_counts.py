@@ -25,8 +25,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readmitkit.llm.bpe import CACHED_PIECES, SPLIT_PATTERN, PieceCache
+from readmitkit.llm.bpe import SPLIT_PATTERN, PieceCache, task_cache
 
+CACHED_PAIRS = 1_600_000
 _CONTRACTION = regex.compile(r"'(?:re|ve|ll)").fullmatch
 
 
@@ -88,7 +89,7 @@ class PrefixCounter:
                 before, strict, left = a[0], True, a[2]
             else:
                 before, strict, right = b[0], False, b[1]
-        if len(self.fitting) > 4 * CACHED_PIECES:
+        if len(self.fitting) > CACHED_PAIRS:
             self.fitting.clear()
         self.fitting[pair] = good
         return good
@@ -193,8 +194,10 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
     """Per row: UTF-8 bytes, tokens, and whether the text has more than ``limit`` tokens."""
 
     @F.pandas_udf("long")
-    def total(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(prefix_counter(tokenizer_path).totals(texts)), dtype="int64")
+    def total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with task_cache(prefix_counter(tokenizer_path)) as counter:
+            for texts in batches:
+                yield pd.Series(list(counter.totals(texts)), dtype="int64")
 
     text = F.col(text_column)
     return (docs.select(F.col(id_column).alias("doc_id"),

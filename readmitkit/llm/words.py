@@ -8,10 +8,13 @@ task.
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C17
@@ -117,3 +120,23 @@ def word_lists(text: bytes, limit: int = 4 * BLOCK_BYTES) -> Iterator[list[bytes
         yield text[at:cut.start()].split()
         at = cut.end()
     yield text[at:].split()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, as a Python worker outlives its tasks and idles beside others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def by_task(function: Callable[[pd.Series], pd.Series | pd.DataFrame]) -> Callable:
+    """Apply a function to each batch of a task, and give back memory at the task's end."""
+
+    def applied(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            yield from map(function, batches)
+        finally:
+            give_back_memory()
+
+    return applied

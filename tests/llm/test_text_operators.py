@@ -240,7 +240,7 @@ def test_benchmark_passages_with_edits(spark):
     rng = random.Random(3)
     vocabulary = [f"{a}{b}" for a in "bcdfghklmnprstvz" for b in ("ando", "erim", "olu", "ista", "ek", "una")]
     items = [" ".join(rng.choice(vocabulary) for _ in range(rng.randint(15, 60))) for _ in range(40)]
-    rows, want = [None, "", "a b"], set()
+    rows, want = [None, "", "a b"], {(2, 99)}
     for item, text in enumerate(items):
         for edits in range(3):
             w = text.split()
@@ -257,6 +257,50 @@ def test_benchmark_passages_with_edits(spark):
     assert len(got) >= 0.95 * len(want)
 
 
+@pytest.mark.parametrize("size", [7, 15, 31, 60, 100, 200, 300])
+def test_benchmark_recall_with_all_allowed_edits(size):
+    rng = random.Random(size)
+    vocabulary = [f"{a}{b}" for a in "bcdfghklmnprstvz" for b in ("ando", "erim", "olu", "ista", "ek", "una")]
+    items = [rng.choices(vocabulary, k=size) for _ in range(100)]
+    index = decontamination.BenchmarkIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    texts = []
+    for item in items:
+        w = item[:]
+        for k in sorted(rng.sample(range(size), int(0.15 * size)), reverse=True):
+            w[k:k + 1] = rng.choice([[], ["new"], [w[k], "more"]])
+        texts.append(" ".join(rng.choices(vocabulary, k=40) + w + rng.choices(vocabulary, k=40)).encode())
+    got = {(text, item): edits for text, item, edits, _ in index.matches(texts)}
+    assert all(text == item and edits <= 0.15 * size for (text, item), edits in got.items())
+    assert len(got) >= 0.95 * len(items)
+
+
+def test_short_benchmark_items_are_matched_exactly():
+    index = decontamination.BenchmarkIndex([(1, "Paris"), (2, "the red  fox!"), (3, "red fox the"), (4, " . "), (5, None)])
+    texts = [b"see the red fox in paris, Paris", b"the red", b"fox", b"", b"red fox", b"the"]
+    got = {(text, index.ids[item], edits, place) for text, item, edits, place in index.matches(texts)}
+    assert got == {(0, 1, 0, 5), (0, 2, 0, 1)}
+
+
+def test_benchmark_index_grows_with_its_items():
+    def held(words):
+        index = decontamination.BenchmarkIndex([(0, made_up(1, words))])
+        return sum(x.nbytes for x in vars(index).values() if hasattr(x, "nbytes"))
+
+    assert held(6000) - held(60) < 500 * 6000
+
+
+def test_piece_caches_are_bounded_and_end_with_the_task(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 100_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with bpe.task_cache(bpe.codec(path)) as model:
+        for block in range(20):
+            for _ in model.encode_all([" ".join(f"w{block}x{i}" for i in range(300))]):
+                pass
+            assert len(model.cache.pieces) + len(model.cache.words) < 3000
+        assert model.cache.pieces
+    assert not model.cache.pieces and not model.cache.words
+
+
 def test_benchmark_passages_with_missing_words_at_the_end_of_a_text():
     rng = random.Random(8)
     vocabulary = [f"{a}{b}" for a in "bcdfghklmnprstvz" for b in ("ando", "erim", "olu", "ista", "ek", "una")]
