@@ -38,11 +38,12 @@ from readmitkit.schema import (
 )
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.sinks import read_stored, replace_table
-from readmitkit.sources.tables import read_encounters
+from readmitkit.sources.tables import distinct_encounters, read_encounters
 
 UNUSABLE_COLUMNS = ["weight", "payer_code", *CONSTANT_DRUGS]
 FILL_UNKNOWN = ["race", "medical_specialty", "diag_1", "diag_2", "diag_3"]
 TOP_SPECIALTIES = 10
+FUNNEL_STAGES = ["loaded", "after_dedup", "after_gender_filter", "final"]
 
 # The 44 columns of the preprocessed table, in order.
 PREPROCESSED_COLUMNS = [
@@ -94,23 +95,22 @@ def drop_unusable_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in UNUSABLE_COLUMNS if c in df.columns])
 
 
+def cleaned_values(rows: DataFrame) -> DataFrame:
+    """The cleaning of single rows: none is removed, and nothing is learned from the others.
+
+    Columns that are neither cleaned nor dropped stay.
+    """
+    return drop_unusable_columns(binarize_target(categorize_diagnoses(fill_unknown(rows))))
+
+
 def patient_rows(raw: DataFrame, keep_key: bool = False) -> DataFrame:
     """Cleaning up to (not including) the specialty collapse.
 
     With ``keep_key`` the kept ``encounter_id`` stays as the first column, for
     splitting and scoring; it is never a feature.
     """
-    cleaned = replace_missing(raw)
-    kept = longest_stay_per_patient(cleaned)
-    kept = drop_invalid_gender(kept)
-    kept = fill_unknown(kept)
-    kept = categorize_diagnoses(kept)
-    kept = binarize_target(kept)
-    kept = drop_unusable_columns(kept)
-    cols = [c for c in PREPROCESSED_COLUMNS]
-    if keep_key:
-        cols = ["encounter_id", *cols]
-    return kept.select(*cols)
+    kept = cleaned_values(drop_invalid_gender(longest_stay_per_patient(replace_missing(raw))))
+    return kept.select(*(["encounter_id"] if keep_key else []), *PREPROCESSED_COLUMNS)
 
 
 def fit_specialty_collapse(rows: DataFrame, top_n: int = TOP_SPECIALTIES) -> RareValueCollapserModel:
@@ -183,10 +183,44 @@ def build_preprocessed(spark: SparkSession, raw: DataFrame, folder: str, keep_ke
     return read_stored(spark, folder, "preprocessed_encounters")
 
 
+def build_observed(spark: SparkSession, raw: DataFrame, folder: str, top_n: int = TOP_SPECIALTIES) -> DataFrame:
+    """Write the preprocessed table and return the cleaning funnel, counted while writing.
+
+    Copies are removed first, so that the aggregation that keeps one encounter
+    per patient also counts the patient's encounters.  All counts are taken in
+    the last stage of a write, where Spark counts each finished task once,
+    however often earlier work is repeated.
+    """
+    from pyspark.sql import Observation
+
+    kept = distinct_encounters(replace_missing(raw)).groupBy("patient_nbr").agg(
+        F.count("*").alias("n_encounters"),
+        F.max_by(F.struct(*[c for c in RAW_NAMES if c != "patient_nbr"]),
+                 order_key(*nulls_lowest("time_in_hospital"), -F.col("encounter_id"))).alias("kept"))
+    cleaning, writing = Observation(), Observation()
+    rows = kept.select("n_encounters", "patient_nbr", "kept.*").observe(
+        cleaning, F.sum("n_encounters").alias("loaded"), F.count(F.lit(1)).alias("after_dedup"),
+        F.count_if(~F.col("gender").eqNullSafe(INVALID_GENDER)).alias("after_gender_filter"))
+    replace_table(cleaned_values(drop_invalid_gender(rows)).select("encounter_id", *PREPROCESSED_COLUMNS),
+                  folder, "patient_rows")
+    stored = read_stored(spark, folder, "patient_rows")
+    final = fit_specialty_collapse(stored, top_n).transform(stored).drop("encounter_id")
+    replace_table(final.observe(writing, F.count(F.lit(1)).alias("final")), folder, "preprocessed_encounters")
+    counts = cleaning.get | writing.get
+    return spark.createDataFrame([(stage, counts.get(stage) or 0) for stage in FUNNEL_STAGES],
+                                 "stage string, row_count long")
+
+
 # --------------------------------------------------------------------------
 # Jobs
 # --------------------------------------------------------------------------
 
+def cleaning_steps_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the preprocessed table; return the row counts of the cleaning steps, taken during the write."""
+    folder = path_in(workspace_dir(spark, data_dir), "preprocessed_only")
+    return build_observed(spark, read_encounters(spark, data_dir), folder)
+
+
 def preprocess_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the preprocessed table (44 columns) and its funnel; return the table."""
     folder = path_in(workspace_dir(spark, data_dir), "preprocessed_only")
@@ -289,6 +323,8 @@ UNION ALL SELECT 'after_dedup', COUNT(*) FROM k
 UNION ALL SELECT 'after_gender_filter', COUNT(*) FROM f
 UNION ALL SELECT 'final', COUNT(*) FROM f"""
 
+CLEANING_STEPS_OBSERVED_SQL = CLEANING_FUNNEL_SQL
+
 COLLAPSE_RARE_SPECIALTIES_SQL = """
 WITH e AS (SELECT DISTINCT encounter_id, NULLIF(medical_specialty, '?') AS medical_specialty FROM encounters),
 top AS (SELECT medical_specialty FROM e WHERE medical_specialty IS NOT NULL GROUP BY 1

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmitkit.operators.stats import null_percentages, pairwise_correlation
-from readmitkit.plans.features import FEATURE_COLUMNS, prepared
+from readmitkit.plans.cleaning import patient_rows
+from readmitkit.plans.features import FEATURE_COLUMNS, add_features, prepared
+from readmitkit.session import checkpoint_dir
+from readmitkit.sources.tables import read_encounters
 
 # The 20 numeric columns of the featured table.
 NUMERIC_FEATURED = [
@@ -41,8 +44,6 @@ def class_counts_of(df: DataFrame, target_col: str = "readmit_30") -> DataFrame:
 
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The stored featured table: reading it cuts the lineage of the cleaning
-    # plan, so wide reports start from a plain scan.
     return prepared(spark, data_dir, "featured").drop("encounter_id")
 
 
@@ -59,7 +60,11 @@ def missing_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairwise_correlation(_featured(spark, data_dir), NUMERIC_FEATURED)
+    """Correlations of the numeric columns, which are stored first: each is used in many expressions."""
+    checkpoint_dir(spark)
+    # The collapse of rare specialties, which needs a pass of its own, changes none of these columns.
+    rows = add_features(patient_rows(read_encounters(spark, data_dir))).select(*NUMERIC_FEATURED)
+    return pairwise_correlation(rows.checkpoint(), NUMERIC_FEATURED)
 
 
 def risk_by_inpatient_visits(spark: SparkSession, data_dir: str,
@@ -100,6 +105,14 @@ def _missing_percent_sql() -> str:
 
 MISSING_PERCENT_SQL = _missing_percent_sql()
 
+CORRELATION_MATRIX_SQL = f"WITH {_feat()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    + (f"CASE WHEN COUNT(DISTINCT {a}) > 1 THEN 1.0::DOUBLE END" if a == b else
+       f"CASE WHEN MIN({a}) FILTER ({b} IS NOT NULL) < MAX({a}) FILTER ({b} IS NOT NULL) AND "
+       f"MIN({b}) FILTER ({a} IS NOT NULL) < MAX({b}) FILTER ({a} IS NOT NULL) "
+       f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END") + " AS corr FROM feat"
+    for a in NUMERIC_FEATURED for b in NUMERIC_FEATURED)
+
 RISK_BY_INPATIENT_VISITS_SQL = f"""WITH {_feat()}
 SELECT number_inpatient, CAST(SUM(readmit_30) AS DOUBLE) / COUNT(*) AS readmit_rate, COUNT(*) AS count,
   CAST(SUM(readmit_30) AS BIGINT) AS readmits

@@ -25,7 +25,7 @@ from readmitkit.functions.rounding import safe_fraction
 from readmitkit.operators.encoders import FirstDroppedOneHot
 from readmitkit.plans.cleaning import build_preprocessed, preprocessed_rows
 from readmitkit.schema import FEATURE_DRUGS
-from readmitkit.session import path_in, workspace_dir
+from readmitkit.session import checkpoint_dir, path_in, workspace_dir
 from readmitkit.sources.sinks import read_stored, replace_table
 from readmitkit.sources.tables import read_encounters
 
@@ -185,6 +185,29 @@ def model_ready_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["model_ready"].drop("encounter_id")
 
 
+def one_hot_long(rows: DataFrame, columns: list[str], key: str = "encounter_id", keep_first: bool = False) -> DataFrame:
+    """One-hot encoding as ``(key, feature, value)``, with a row for each cell that is 1.
+
+    However many levels a column has, none reaches the driver.  Unless
+    ``keep_first``, a column's first level (in text order) has no feature.
+    """
+    cells = rows.select(key, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in columns])))
+    cells = cells.where("level is not null")
+    if not keep_first:
+        # One row per column.
+        first = cells.groupBy("column").agg(F.min("level").alias("first"))
+        cells = cells.join(F.broadcast(first), "column").where("level <> first")
+    return cells.select(key, F.concat("column", F.lit("_"), "level").alias("feature"), F.lit(1).alias("value"))
+
+
+def encode_one_hot_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-hot columns of the model-ready table in long form."""
+    checkpoint_dir(spark)
+    rows = prepared(spark, data_dir, "featured").select("encounter_id", *ONE_HOT_COLUMNS)
+    return one_hot_long(rows.checkpoint(), ONE_HOT_COLUMNS)
+
+
 def prepare_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_encounters(spark, data_dir)
     folder = _folder(spark, data_dir)
@@ -229,6 +252,13 @@ FEATURED_SQL_CTE = _featured_sql_cte()
 
 FEATURED_TABLE_BUILD_SQL = f"WITH {FEATURED_SQL_CTE}\nSELECT * EXCLUDE (encounter_id) FROM feat"
 
+ENCODE_ONE_HOT_LONG_SQL = f"""WITH {FEATURED_SQL_CTE},
+cells AS (""" + "\nUNION ALL ".join(
+    f"SELECT encounter_id, '{c}' AS col, CAST({c} AS VARCHAR) AS level FROM feat WHERE {c} IS NOT NULL"
+    for c in ONE_HOT_COLUMNS) + """)
+SELECT encounter_id, col || '_' || level AS feature, 1 AS value
+FROM (SELECT *, MIN(level) OVER (PARTITION BY col) AS first FROM cells) WHERE level <> first"""
+
 PREPARE_ALL_TABLES_SQL = f"""WITH {FEATURED_SQL_CTE}
 SELECT 'loaded' AS stage, COUNT(DISTINCT encounter_id) AS row_count FROM encounters
 UNION ALL SELECT 'after_dedup', COUNT(*) FROM k

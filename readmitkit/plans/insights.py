@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readmitkit.functions.codes import flag, med_band
 from readmitkit.operators.rates import rate_table
 from readmitkit.plans.features import HIGH_UTILIZER_VISITS
-from readmitkit.plans.warehouse import _fact
+from readmitkit.plans.warehouse import fact_rows
 from readmitkit.sources.tables import distinct_encounters, read_encounters
 
 POLYPHARMACY_MEDICATIONS = 15
@@ -66,11 +66,11 @@ def intervention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk_matrix(_fact(spark, data_dir, ["utilization_tier", "num_medications", "readmit_30"]))
+    return risk_matrix(fact_rows(spark, data_dir, ["utilization_tier", "num_medications", "readmit_30"]))
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slices(_fact(spark, data_dir, SLICE_COLUMNS))
+    return slices(fact_rows(spark, data_dir, SLICE_COLUMNS))
 
 
 # --------------------------------------------------------------------------

@@ -3,16 +3,20 @@ their whole-feed results and by rerunning over the same input."""
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from readmitkit.plans import modeling
+from readmitkit.plans import cleaning, features, modeling, tuning
 from readmitkit.plans.features import prepared
 from readmitkit.session import path_in, workspace_dir
-from readmitkit.streaming import kpis, revisions
+from readmitkit.sources.extracts import good_rows, parse_extract_lines
+from readmitkit.sources.tables import read_encounters
+from readmitkit.streaming import kpis, revisions, scoring
 
 
 def test_small_training_run_learns_and_reloads(spark, sf_medium):
@@ -41,6 +45,61 @@ def test_small_training_run_learns_and_reloads(spark, sf_medium):
     assert abs(importances.sum() - 1.0) < 1e-6 and (importances >= 0).all()
 
 
+def test_scores_of_new_discharges_and_of_each_row_alone(spark, sf_small, tmp_path, monkeypatch):
+    # A short training run, with all that its inputs were fitted with.
+    monkeypatch.setattr(modeling, "workspace_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(features, "workspace_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(modeling, "run_training", functools.partial(
+        modeling.run_training, forest_trees=3, boosting_rounds=3))
+    modeling.train_all(spark, sf_small)
+    models = str(tmp_path / "models")
+    forest = PipelineModel.load(path_in(models, "random_forest"))
+
+    def scores(raw):
+        rows = modeling.encode_as_trained(models, cleaning.patient_rows(raw, keep_key=True))
+        return {r["encounter_id"]: r["probability"] for r in modeling.predict_risk(forest, rows).collect()}
+
+    raw = read_encounters(spark, sf_small)
+    everyone = scores(raw)
+    some = scores(raw.where("medical_specialty = 'Nephrology' or patient_nbr % 50 = 1"))
+    assert some and all(everyone.get(key, p) == p for key, p in some.items())
+
+    # The same lines in one batch, and with each file's header before its other lines.
+    lines = spark.read.parquet(os.path.join(sf_small, "extract_lines.parquet"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "whole"))
+    for some in ("line_no = 1", "line_no > 1 and line_no % 2 = 0", "line_no > 1 and line_no % 2 = 1"):
+        lines.where(some).coalesce(1).write.mode("append").parquet(str(tmp_path / "pieces"))
+        time.sleep(1.1)  # files are taken in the order of their times
+
+    def streamed(name):
+        stream = (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
+                  .parquet(str(tmp_path / name)))
+        found = scoring.score_stream(spark, stream, models, str(tmp_path / f"{name}-out"))
+        return sorted(map(tuple, found.collect()))
+
+    whole = streamed("whole")
+    good = good_rows(parse_extract_lines(lines)).count()
+    assert len(whole) == good > 0 and all(0 <= row[3] <= 1 for row in whole)
+    assert streamed("pieces") == whole
+    assert streamed("pieces") == whole  # nothing new: a restart neither loses nor repeats a line
+
+
+def test_shorter_models_from_one_boosted_model(spark, sf_small, tmp_path):
+    rows = prepared(spark, sf_small, "model_ready")
+    found = tuning.tune_rounds(spark, rows, str(tmp_path), rounds=4).collect()
+    assert [row["rounds"] for row in found] == [1, 2, 3, 4] and sum(row["is_best"] for row in found) == 1
+    best = max(found, key=lambda row: (row["validation_auc"], -row["rounds"]))
+    assert best["is_best"] == 1
+    tuned = PipelineModel.load(path_in(str(tmp_path), tuning.TUNED))
+    assert len(tuned.stages[-1].trees) == best["rounds"]
+    # All rounds together are the whole model.
+    scored = tuning.staged_scores(tuned, rows.limit(50), ["encounter_id"])
+    both = tuned.transform(rows.withColumn("weight", F.lit(1.0))).select(
+        "encounter_id", modeling.positive_probability(None).alias("p")).join(scored, "encounter_id").collect()
+    for row in both:
+        assert abs(row["p"] - 1 / (1 + math.exp(-2 * row["scores"][-1]))) < 1e-12
+
+
 def test_logistic_coefficients_favour_prior_inpatient_visits(spark, sf_medium):
     coefs = {r["feature"]: r["coefficient"] for r in modeling.train_logistic(spark, sf_medium).collect()}
     assert len(coefs) == 13 and coefs["number_inpatient"] > 0
