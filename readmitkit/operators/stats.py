@@ -2,9 +2,8 @@
 
 ``pairwise_correlation`` computes the Pearson correlation of every pair of
 numeric columns over the rows where both are present (pairwise-complete).
-Each input row is expanded into one small record per column pair (two
-explodes of one array of values), and the records are aggregated per pair with the numerically stable co-moment
-aggregates (``regr_sxx``, ``regr_syy``, ``regr_sxy``).  The partial
+Each input row is expanded into one small record per column pair, and the
+records are aggregated per pair with the numerically stable co-moment aggregates (``regr_sxx``, ``regr_syy``, ``regr_sxy``).  The partial
 aggregation inside each task leaves one record per pair and task, so the
 shuffle is tiny however many rows there are; no pair of rows is ever formed.
 
@@ -22,19 +21,18 @@ def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
 
     ``corr`` is null when fewer than two rows have both values or when either
     column is constant on those rows.  Each row's values are put in one array
-    and exploded twice (with positions), keeping the upper triangle; the
+    and exploded twice, the second time from the first value's place on; the
     lower triangle is the mirror image.
     """
-    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v"))
-                       for c in columns])
-    first = df.select(F.posexplode(values).alias("i", "a"), values.alias("__values"))
-    pairs = (first.select("i", "a", F.posexplode("__values").alias("j", "b"))
-             .where(F.col("i") <= F.col("j")))
-    moments = (pairs.groupBy(F.col("a.name").alias("col_a"), F.col("b.name").alias("col_b"))
-               .agg(F.regr_count("b.v", "a.v").alias("n"),
-                    F.regr_sxx("b.v", "a.v").alias("sxx"),
-                    F.regr_syy("b.v", "a.v").alias("syy"),
-                    F.regr_sxy("b.v", "a.v").alias("sxy")))
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    first = df.select(values.alias("values")).select("values", F.posexplode("values").alias("i", "a"))
+    pairs = first.select("i", "a", F.posexplode(F.slice("values", F.col("i") + 1, len(columns))).alias("step", "b"))
+    sums = (pairs.groupBy("i", "step")
+            .agg(F.regr_count("b", "a").alias("n"), F.regr_sxx("b", "a").alias("sxx"),
+                 F.regr_syy("b", "a").alias("syy"), F.regr_sxy("b", "a").alias("sxy")))
+    names = F.array(*map(F.lit, columns))
+    moments = sums.select(F.get(names, F.col("i")).alias("col_a"), F.get(names, F.col("i") + F.col("step")).alias("col_b"),
+                          "n", "sxx", "syy", "sxy")
     defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     # A column with itself is exactly 1 (the quotient could miss by one ulp).
     corr = (F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0))

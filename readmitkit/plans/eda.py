@@ -60,11 +60,15 @@ def missing_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations of the numeric columns, which are stored first: each is used in many expressions."""
+    """Correlations of the numeric columns, which are stored first: each is used in many expressions.
+
+    The collapse of rare specialties, which needs a pass of its own, changes none of these columns.
+    """
     checkpoint_dir(spark)
-    # The collapse of rare specialties, which needs a pass of its own, changes none of these columns.
-    rows = add_features(patient_rows(read_encounters(spark, data_dir))).select(*NUMERIC_FEATURED)
-    return pairwise_correlation(rows.checkpoint(), NUMERIC_FEATURED)
+    stored = add_features(patient_rows(read_encounters(spark, data_dir))).select(*NUMERIC_FEATURED).checkpoint()
+    # A few small partitions would leave cores idle while each row becomes hundreds of pairs.
+    tasks = max(stored.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return pairwise_correlation(stored.repartition(tasks), NUMERIC_FEATURED)
 
 
 def risk_by_inpatient_visits(spark: SparkSession, data_dir: str,
