@@ -48,7 +48,8 @@ def range_buckets(df: DataFrame, order_col: str, buckets: int | None = None) ->
         buckets = bucket_count(df.count())
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.stat.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if probs else []
-    splits = [float("-inf"), *sorted({float(b) for b in bounds if b is not None}), float("inf")]
+    # Without any value, a bound is still needed.
+    splits = [float("-inf"), *sorted({float(b) for b in bounds if b is not None} or {0.0}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="__x", outputCol="__bucket_d", handleInvalid="keep")
     with_x = df.withColumn("__x", F.col(order_col).cast("double"))
     return (bucketizer.transform(with_x)

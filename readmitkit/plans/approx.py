@@ -5,19 +5,12 @@
   standard deviation of 1% keeps every estimate well inside 5%.
 * ``approx_stay_quantiles``: ``percentile_approx`` per outcome and measure
   (a quantile sketch per group; rank error at most 1/10000 of the group).
-* ``approx_top_diagnoses``: heavy hitters with Misra-Gries summaries.  Each
-  task keeps at most ``k`` counters over its rows (``mapInPandas``, Arrow
-  batches); a grouped sum merges the task summaries.  Every estimate is at
-  most the true count and at least the true count minus ``n / (k + 1)``,
-  so with ``k = 999`` it is within 0.1% of ``n``; every code above that
-  share is guaranteed to be among the candidates.
+* ``approx_top_diagnoses``: heavy hitters with ``approx_top_k``, whose sketch
+  tracks a fixed number of codes in each task and merges them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +21,7 @@ DISTINCT_RSD = 0.01
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
 QUANTILE_ACCURACY = 10000
 STAY_MEASURES = ["time_in_hospital", "num_lab_procedures"]
-HEAVY_HITTER_COUNTERS = 999
+HEAVY_HITTER_COUNTERS = 10_000
 TOP_CODES = 20
 
 
@@ -51,29 +44,11 @@ def group_quantiles(df: DataFrame, group: str, measures: list[str], qs=QUANTILES
         for i, q in enumerate(qs)])))
 
 
-def _misra_gries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for batch in batches:
-            counts = batch[column].value_counts()
-            for code, c in counts.items():
-                counters[code] = counters.get(code, 0) + int(c)
-            if len(counters) > k:
-                # Decrement step: subtract the (k+1)-th largest count from all.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {code: c - cut for code, c in counters.items() if c > cut}
-        yield pd.DataFrame({"code": list(counters.keys()),
-                            "count_est": pd.Series(list(counters.values()), dtype="int64")})
-    return summarise
-
-
 def heavy_hitters(codes: DataFrame, column: str, k: int = HEAVY_HITTER_COUNTERS,
                   top: int = TOP_CODES) -> DataFrame:
-    """At most ``top`` codes with estimated counts, largest first."""
-    summaries = codes.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), "code string, count_est long")
-    merged = summaries.groupBy("code").agg(F.sum("count_est").alias("count_est"))
-    return merged.orderBy(F.col("count_est").desc(), F.col("code").asc()).limit(top)
+    """At most ``top`` codes with estimated counts, largest first; ``k`` codes are tracked at a time."""
+    found = codes.agg(F.expr(f"approx_top_k(`{column}`, {top}, {k})").alias("found")).select(F.inline("found"))
+    return found.toDF("code", "count_est").orderBy(F.desc("count_est"), "code")
 
 
 # --------------------------------------------------------------------------

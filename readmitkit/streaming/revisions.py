@@ -92,7 +92,7 @@ def run_revision_stream(spark: SparkSession, revisions: DataFrame, folder: str)
               .foreachBatch(append_states)
               .option("checkpointLocation", path_in(folder, "checkpoint_states"))
               .trigger(availableNow=True).start())
-    unknown_actions = (revisions.where(~normalised_action().isin(*ACTIONS)).writeStream
+    unknown_actions = (revisions.where(~normalised_action().isin(*ACTIONS)).dropDuplicates(["revision_id"]).writeStream
                        .format("parquet").option("path", path_in(folder, "unknown_actions"))
                        .option("checkpointLocation", path_in(folder, "checkpoint_unknown_actions"))
                        .trigger(availableNow=True).start())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readmitkit.operators.sequence import with_next
-from readmitkit.plans import cleaning, eda, features, hospitals, risk
+from readmitkit.plans import cleaning, eda, evaluation, features, hospitals, risk
 from readmitkit.schema import RAW_SCHEMA
 from readmitkit.sources.tables import read_encounters
 
@@ -105,3 +105,11 @@ def test_correlations_follow_a_changed_input(spark, sf_small, tmp_path):
         assert len(rows) == 400 and rows["readmit_30", "readmit_30"] == 1.0
         found.append(rows["num_medications", "time_in_hospital"])
     assert found[0] != found[1]
+
+
+def test_worklist_without_scores(spark, sf_small, tmp_path):
+    read_encounters(spark, sf_small).write.parquet(f"{tmp_path}/encounters.parquet")
+    scores = spark.read.parquet(f"{sf_small}/model_scores.parquet").limit(0)
+    scores.write.parquet(f"{tmp_path}/model_scores.parquet")
+    assert evaluation.high_risk_worklist(spark, str(tmp_path)).collect() == []
+    assert evaluation.cost_savings(spark, str(tmp_path)).first()["flagged"] == 0
