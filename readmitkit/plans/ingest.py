@@ -1,9 +1,9 @@
 """Ingesting delivered extract files and merging them into the encounter table.
 
-``ingest`` parses the extract lines (see ``sources.extracts``), stores the
-typed rows and the quarantined bad lines, and returns the typed rows.
-Writing replaces earlier output, so a rerun over the same files gives the
-same tables.
+``ingest`` parses the extract lines (see ``sources.extracts``) and stores them
+in one write, the typed rows and the quarantined bad lines as partitions of
+their own.  Writing replaces earlier output, so a rerun over the same files
+gives the same tables.
 
 ``merge`` upserts the good rows into the encounter table by
 ``encounter_id``: the current table and the delivered rows are unioned with
@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from readmitkit.operators.dedup import keep_one_per_key, order_key
-from readmitkit.schema import RAW_NAMES
+from readmitkit.schema import RAW_COLUMNS, RAW_NAMES
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.extracts import bad_lines, good_rows, parse_extract_lines, send_date
 from readmitkit.sources.sinks import read_stored, replace_table
@@ -28,15 +29,26 @@ from readmitkit.sources.tables import read_encounters, read_table
 
 
 def ingest(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Parse once into ``extract_parsed`` (partitioned by status), then
-    publish the typed rows and the quarantined lines from the stored parse."""
-    checked = parse_extract_lines(lines).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+    """Parse and store extract lines; returns the typed rows."""
+    bad = F.col("reason").isNotNull()
+    checked = parse_extract_lines(lines).withColumns({
+        "status": F.when(bad, "bad").otherwise("good"), "line": F.when(bad, F.col("line"))})
     replace_table(checked, folder, "extract_parsed", partition_by=["status"])
-    stored = read_stored(spark, folder, "extract_parsed")
-    replace_table(good_rows(stored.where(F.col("status") == "good")), folder, "extract_rows")
-    replace_table(bad_lines(stored.where(F.col("status") == "bad")), folder, "extract_quarantine")
-    return read_stored(spark, folder, "extract_rows")
+    return good_rows(_parsed(spark, folder, "good"))
+
+
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines of the last ingest under ``folder``, with their reasons."""
+    return bad_lines(_parsed(spark, folder, "bad"))
+
+
+def _parsed(spark: SparkSession, folder: str, status: str) -> DataFrame:
+    # The schema is given because a delivery without any data line leaves no file to take it from.
+    columns = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                            T.StructField("line", T.StringType()),
+                            *(T.StructField(name, dtype) for name, dtype in RAW_COLUMNS),
+                            T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+    return spark.read.schema(columns).parquet(path_in(folder, "extract_parsed")).where(F.col("status") == status)
 
 
 def merge(current: DataFrame, delivered: DataFrame) -> DataFrame:

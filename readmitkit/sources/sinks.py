@@ -26,6 +26,13 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path_in(folder, name))
 
 
+def saved_at(spark: SparkSession, path: str) -> int:
+    """When something was saved at a path, or 0 if nothing was; any other trouble with it is an error."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).getModificationTime() if store.exists(place) else 0
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` for SQL consumers of this session."""
     df.createOrReplaceTempView(name)

@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the table's files, which changes when any of them is added, replaced or removed.
+
+    No column is read, only what Spark knows of each file.
+    """
+    files = read_table(spark, data_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    digest = F.xxhash64(*files.columns).cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(digest)).first()
+    return f"{name} {count} {total}"
+
+
 def conform_encounters(df: DataFrame) -> DataFrame:
     """Project a frame onto the 50 declared encounter columns, by name."""
     present = set(df.columns)

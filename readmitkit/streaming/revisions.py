@@ -28,6 +28,8 @@ Hourly counts (``revision_counts_hourly``) and late messages
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,7 @@ def encounter_states(revisions: DataFrame) -> DataFrame:
 def apply_states(encounters: DataFrame, states: DataFrame) -> DataFrame:
     """Encounters joined with their latest states, each row tagged with a status.
 
+    ``encounters`` may hold just the columns that are needed.
     ``status`` is ``current`` (the encounter with corrections applied),
     ``voided`` or ``unknown`` (a state whose encounter is not in the table;
     only ``encounter_id`` is set).  One outer join on the key gives all three,
@@ -77,7 +80,7 @@ def apply_states(encounters: DataFrame, states: DataFrame) -> DataFrame:
               .when(F.coalesce(F.col("voided") == 1, F.lit(False)), F.lit("voided"))
               .otherwise(F.lit("current")))
     return joined.select(*[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS
-                           else F.col(c) for c in RAW_NAMES], status.alias("status"))
+                           else F.col(c) for c in encounters.columns], status.alias("status"))
 
 
 def run_revision_stream(spark: SparkSession, revisions: DataFrame, folder: str) -> None:
@@ -143,7 +146,13 @@ def apply_encounter_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revised_readmission_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = apply_encounter_revisions(spark, data_dir)
+    """KPIs of the corrected encounters; only the columns they need are joined with the corrections."""
+    folder = _folder(spark, data_dir, "revisions")
+    run_revision_stream(spark, stream_revisions(spark, data_dir), folder)
+    encounters = (read_encounters(spark, data_dir)
+                  .select("encounter_id", "readmitted", "time_in_hospital", "num_medications")
+                  .dropDuplicates(["encounter_id"]))
+    current = apply_states(encounters, latest_states(spark, folder)).where(F.col("status") == "current")
     sums = current.agg(
         F.count(F.lit(1)).alias("total_encounters"),
         F.count_if(F.col("readmitted") == READMIT_30_VALUE).alias("readmit_30_count"),
@@ -211,11 +220,18 @@ def run_hourly_stream(spark: SparkSession, revisions: DataFrame, folder: str) ->
 
 
 def complete_counts(spark: SparkSession, revisions_table: DataFrame, folder: str) -> DataFrame:
-    """Windows emitted by the stream, plus those still open at the end of the feed."""
+    """Windows emitted by the stream, plus those still open at the end of the feed.
+
+    The stream closes windows in order of time, so only messages after the last
+    closed one are counted here.
+    """
     closed = spark.read.parquet(path_in(folder, "closed_windows"))
-    all_windows = hourly_counts(with_event_hour(revisions_table.dropDuplicates(["revision_id"])))
-    still_open = all_windows.join(closed.select("window_start", "source"),
-                                  on=["window_start", "source"], how="left_anti")
+    last = closed.agg(F.unix_seconds(F.max("window_start") + F.expr(f"INTERVAL {WINDOW}"))).first()[0]
+    rest = revisions_table
+    if last is not None:
+        end = datetime.fromtimestamp(last, UTC).strftime("%Y-%m-%d %H:%M:%S")
+        rest = rest.where(f"revised_at >= TIMESTAMP_NTZ'{end}'")
+    still_open = hourly_counts(with_event_hour(rest.dropDuplicates(["revision_id"])))
     return closed.select("window_start", "source", "revisions", "voids").unionByName(still_open)
 
 

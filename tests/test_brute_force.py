@@ -199,12 +199,14 @@ def test_ingest_rerun_gives_the_same_tables(spark, sf_small, tmp_path):
     lines = read_table(spark, sf_small, "extract_lines")
     folder = str(tmp_path / "ingest")
     first = ingest.ingest(spark, lines, folder).collect()
-    bad_first = spark.read.parquet(folder + "/extract_quarantine").collect()
+    bad_first = ingest.quarantined_lines(spark, folder).collect()
     second = ingest.ingest(spark, lines, folder).collect()
-    bad_second = spark.read.parquet(folder + "/extract_quarantine").collect()
+    bad_second = ingest.quarantined_lines(spark, folder).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
     assert sorted(map(tuple, bad_first)) == sorted(map(tuple, bad_second))
     assert len(first) + len(bad_first) == lines.where("line_no > 1 and trim(line) <> ''").count()
+    assert ingest.ingest(spark, lines.where("line_no = 1"), folder).count() == 0
+    assert ingest.quarantined_lines(spark, folder).count() == 0
 
 
 def test_heavy_hitters_on_a_skewed_column(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from readmitkit.plans import eda, evaluation, quality, warehouse
 from readmitkit.session import path_in
 from readmitkit.sources.extracts import parse_extract_lines
-from readmitkit.sources.sinks import replace_table
+from readmitkit.sources.sinks import replace_table, saved_at
 from readmitkit.schema import RAW_NAMES
 
 
@@ -89,3 +89,19 @@ def test_enriched_groups_of_hand_worked_encounters(spark, sf_small):
     for row, case in zip(got, cases, strict=True):
         assert (row["diag_1_category"], row["discharge_group"], row["admission_type_group"]) == case[3:]
         assert row["med_changes_selected"] == 2
+
+
+def test_count_checks_use_the_stored_build_of_the_current_input(spark, sf_small, tmp_path):
+    folder = str(tmp_path / "tables")
+    raw, lookup = (spark.read.parquet(f"{sf_small}/{n}.parquet") for n in ("encounters", "id_mapping"))
+    raw.write.parquet(f"{folder}/encounters.parquet")
+    lookup.write.parquet(f"{folder}/id_mapping.parquet")
+    first = {r["table_name"]: r["row_count"] for r in warehouse.check_core_counts(spark, folder).collect()}
+    stored = path_in(warehouse.current_build(spark, folder), "stg_encounters", "_SUCCESS")
+    built = saved_at(spark, stored)
+    warehouse.check_dimension_counts(spark, folder).collect()
+    assert saved_at(spark, stored) == built
+    raw.where("patient_nbr % 4 = 0").write.mode("overwrite").parquet(f"{folder}/encounters.parquet")
+    second = {r["table_name"]: r["row_count"] for r in warehouse.check_core_counts(spark, folder).collect()}
+    assert saved_at(spark, stored) > built
+    assert 0 < second["fct_encounters"] < first["fct_encounters"]
