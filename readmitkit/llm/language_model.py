@@ -11,9 +11,10 @@ from the filters' rare false hits.
 
 The filters hold all n-grams of the training texts, however rare.  They are
 split by n-gram hash into shards of bounded size, whose number grows with the
-texts.  No shard leaves the task that builds it: texts are taken in blocks, each
-block sends its distinct n-grams to their shards, and the levels found there
-come back to the block.  Exact word counts for the plain unigram score take the
+texts, so they are too large to broadcast.  Instead texts are taken in blocks,
+each block sends its distinct n-grams to their shards, and the levels found
+there come back to the block.  The filters can be kept, and texts that arrive
+later are then scored from them alone.  Exact word counts for the plain unigram score take the
 same way.  Pairs are kept in the shard of their first word; only those of the
 most frequent words are spread over all shards, and what they leave is added up.
 
@@ -25,12 +26,12 @@ just that token.  Repeated rows count repeatedly in learning.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmitkit.llm.words import BLOCK_BYTES, Words, mix, text_blocks
@@ -48,20 +49,29 @@ END = mix(np.array([0xE17D], dtype=np.uint64))[0]
 _PAIR, _LEFT = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 _SPREAD = 1 << 31
 _LEVEL = 0x27D4EB2F165667C5
+#: Block number of the rows that hold a filter.
+_FILTER = -1
+_SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+           "score double")
 _STORED = "block long, shard int, a binary, b binary, c binary, d binary"
 
 
 class LogFrequencyFilter:
     """Bloom filter that maps keys to small levels, one entry for each level up to a key's own."""
 
-    def __init__(self, keys: np.ndarray, levels: np.ndarray):
+    def __init__(self, slots: np.ndarray):
+        self.slots, self.bits = slots, len(slots).bit_length() - 1
+
+    @classmethod
+    def of(cls, keys: np.ndarray, levels: np.ndarray) -> LogFrequencyFilter:
+        """A filter that holds each key's level."""
         entries = int(levels.sum())
-        self.bits = max(10, (entries * BITS_PER_ENTRY // 64).bit_length())
-        self.slots = np.zeros(1 << self.bits, dtype=np.uint64)
+        model = cls(np.zeros(1 << max(10, (entries * BITS_PER_ENTRY // 64).bit_length()), dtype=np.uint64))
         for level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            slot, mask = self._place(keys, level)
-            np.bitwise_or.at(self.slots, slot, mask)
+            slot, mask = model._place(keys, level)
+            np.bitwise_or.at(model.slots, slot, mask)
+        return model
 
     def _place(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         x = mix(keys + np.uint64(level * _LEVEL % (1 << 64)))
@@ -204,23 +214,27 @@ def _questions(shards: Shards):
         for number, block in _blocks(batches):
             learned = np.repeat(~block.held_out, block.lengths)
             keys, first, shard, pair = shards.pairs(block)
-            words = np.concatenate([[0], np.searchsorted(block.words, shards.edges), [len(block.words)]])
-            pairs = np.searchsorted(shard, np.arange(shards.number + 1))
+            word_shard = np.searchsorted(shards.edges, block.words, side="right")
+            # Only shards that hold something of this block get a row.
+            asked_of = np.union1d(word_shard, shard)
+            words = np.append(np.searchsorted(word_shard, asked_of), len(block.words))
+            pairs = np.append(np.searchsorted(shard, asked_of), len(shard))
             counts = [np.bincount(place[learned], minlength=n).astype(np.uint32)
                       for place, n in ((block.place, len(block.words)), (pair, len(keys)))]
             # A first word is given by its place in the row's own words, or among the spread ones.
             spread = shards.spread_place(block.words)[first]
-            first = np.where(spread >= 0, spread + _SPREAD, first - words[shard]).astype(np.uint32)
+            own = first - words[np.searchsorted(asked_of, shard)]
+            first = np.where(spread >= 0, spread + _SPREAD, own).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(shards.number, number)), pa.array(np.arange(shards.number, dtype=np.int32)),
+                [pa.array(np.full(len(asked_of), number)), pa.array(asked_of.astype(np.int32)),
                  _cut(block.words, words), _cut(counts[0], words), _cut(keys, pairs), _cut(counts[1], pairs),
                  _cut(first, pairs)], ["block", "shard", *"abcde"])
 
     return asked
 
 
-def _answers(spread: int):
-    """Build one shard's filter and look up what each block asks of it."""
+def _answers(spread: int, keep: bool):
+    """Build one shard's filter and look up what each block asks of it; ``keep`` adds a row with the filter."""
 
     def answered(table: pa.Table) -> pa.Table:
         (words, word_rows), (pairs, pair_rows) = (_joined(table[name], np.uint64) for name in "ac")
@@ -236,28 +250,37 @@ def _answers(spread: int):
         left = LARGEST[levels] - np.bincount(word[word_rows[row] + first[own]], weights=used[own],
                                              minlength=len(words))
         # In quarters, which are whole numbers.
-        model = LogFrequencyFilter(np.concatenate([words, pairs, words * _LEFT]),
-                                   np.concatenate([levels, pair_levels, _level(4 * left)]))
+        model = LogFrequencyFilter.of(np.concatenate([words, pairs, words * _LEFT]),
+                                      np.concatenate([levels, pair_levels, _level(4 * left)]))
         sums = np.bincount(first[~own] - _SPREAD, weights=used[~own], minlength=spread).astype(np.float64)
-        top = np.arange(table.num_rows) == 0
-        return pa.table({
+        top, none = np.arange(table.num_rows) == 0, [None] * (table.num_rows - 1)
+        some = np.flatnonzero(sums)
+        answers = pa.table({
             "block": table["block"], "shard": table["shard"],
             "a": _cut(model.levels(words)[word], word_rows), "b": _cut(counts[word], word_rows),
             "c": _cut(model.levels(pairs)[pair], pair_rows),
             "d": _cut(model.levels(words * _LEFT)[word], word_rows),
             "tokens": pa.array(top * counts.sum()), "types": pa.array(top * np.count_nonzero(counts)),
-            "used": pa.array([sums.tobytes()] + [None] * (table.num_rows - 1), pa.binary())})
+            "first": pa.array([some, *none], pa.list_(pa.int64())),
+            "used": pa.array([sums[some], *none], pa.list_(pa.float64()))})
+        if not keep:
+            return answers
+        row = {"block": _FILTER, "shard": table["shard"][0].as_py(), "a": model.slots.tobytes(), "tokens": 0, "types": 0}
+        return pa.concat_tables([answers, pa.Table.from_pylist([row], answers.schema)])
 
     return answered
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for batch in batches:
-        for row in batch.column(0).drop_null().to_pylist():
-            total = np.frombuffer(row) + (0 if total is None else total)
-    if total is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["used"])
+def _looked_up(questions: pa.Table, filters: pa.Table) -> pa.Table:
+    """What a kept filter holds of each block's words and pairs; nothing if no text had any of the shard's."""
+    (words, word_rows), (pairs, pair_rows) = (_joined(questions[name], np.uint64) for name in "ac")
+    slots = filters["slots"][0].as_py() if filters.num_rows else bytes(8)
+    model = LogFrequencyFilter(np.frombuffer(slots, dtype=np.uint64))
+    levels = model.levels(words)
+    return pa.table({
+        "block": questions["block"], "shard": questions["shard"], "a": _cut(levels, word_rows),
+        "b": _cut(LEAST[levels].astype(np.int64), word_rows), "c": _cut(model.levels(pairs), pair_rows),
+        "d": _cut(model.levels(words * _LEFT), word_rows)})
 
 
 def _scored(shards: Shards, used: np.ndarray, tokens: int, types: int):
@@ -295,13 +318,8 @@ def held_out_rows(id_column: str = "doc_id", parts: int = 7, part: int = 2) -> C
     return F.crc32(F.col(id_column).cast("string")) % parts == part
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Learn from the documents that are not held out, and score all of them.
-
-    ``score`` is the model's log10 probability of the text, ``base_score`` that
-    of exact unigram counts with one added to each.
-    """
-    spark = docs.sparkSession
+def _writer(spark: SparkSession) -> Callable[[DataFrame, str], DataFrame]:
+    """Writes rows to a new shared folder under a name and reads them back."""
     folder = path_in(checkpoint_dir(spark), f"language-model-{uuid.uuid4().hex}")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -309,8 +327,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
         rows.write.option("compression", "zstd").parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out_rows(), F.lit(False)).alias("held_out"),
+    return stored
+
+
+def _text_rows(docs: DataFrame, held_out: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"),
                        F.col("text").cast("binary").alias("text"))
+
+
+def score_documents(docs: DataFrame, keep_in: str | None = None) -> DataFrame:
+    """Learn from the documents that are not held out, and score all of them.
+
+    ``score`` is the model's log10 probability of the text, ``base_score`` that
+    of exact unigram counts with one added to each.  The model is written to the
+    new folder ``keep_in``, if given, for ``score_new_documents``.
+    """
+    spark = docs.sparkSession
+    stored = _writer(spark)
+    rows = _text_rows(docs, F.coalesce(held_out_rows(), F.lit(False)))
     blocks = stored(rows.mapInArrow(_stored_blocks, _STORED), "blocks")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     number = max(LEAST_SHARDS, size // SHARD_BYTES)
@@ -318,11 +352,39 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 .orderBy(F.desc("n"), "word").limit(SPREAD_WORDS * number).collect())
     shards = Shards(number, np.sort(np.array([row["word"] for row in frequent], dtype=np.int64).view(np.uint64)))
     answers = stored(blocks.mapInArrow(_questions(shards), f"{_STORED}, e binary").groupBy("shard").applyInArrow(
-        _answers(len(frequent)), f"{_STORED}, tokens long, types long, used binary"), "answers")
+        _answers(len(frequent), keep_in is not None),
+        f"{_STORED}, tokens long, types long, first array<long>, used array<double>"), "answers")
     tokens, types = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types"))).first()
-    used = sum((np.frombuffer(row["used"]) for row in answers.select("used").mapInArrow(_added, "used binary").collect()),
-               np.zeros(len(frequent)))
+    used = np.zeros(len(frequent))
+    sums = (answers.select(F.explode(F.arrays_zip("first", "used")).alias("pairs"))
+            .groupBy("pairs.first").agg(F.sum("pairs.used").alias("used")))
+    for row in sums.collect():  # at most one row for each spread word
+        used[row["first"]] = row["used"]
+    if keep_in is not None:
+        answers.where(F.col("block") == _FILTER).select("shard", F.col("a").alias("slots")).write.parquet(
+            path_in(keep_in, "filters"))
+        spark.createDataFrame([(number, tokens, types, shards.spread.tobytes(), used.tobytes())],
+                              "shards long, tokens long, types long, spread binary, used binary").coalesce(1).write.parquet(
+            path_in(keep_in, "totals"))
+        answers = answers.where(F.col("block") != _FILTER)
     return (blocks.unionByName(answers.select(*blocks.columns)).groupBy("block")
-            .applyInArrow(_scored(shards, used, tokens, types),
-                          "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                          "base_score double, score double"))
+            .applyInArrow(_scored(shards, used, tokens, types), _SCORES))
+
+
+def score_new_documents(docs: DataFrame, kept_in: str) -> DataFrame:
+    """Score documents by a model that ``score_documents`` kept, without learning again.
+
+    Returns doc_id, n_tokens, n_known (tokens that the filters hold) and score.
+    A text gets the score that it would have got as a held-out one.
+    """
+    spark = docs.sparkSession
+    stored = _writer(spark)
+    totals = spark.read.parquet(path_in(kept_in, "totals")).first()
+    shards = Shards(totals["shards"], np.frombuffer(totals["spread"], dtype=np.uint64))
+    blocks = stored(_text_rows(docs, F.lit(True)).mapInArrow(_stored_blocks, _STORED), "blocks")
+    filters = spark.read.parquet(path_in(kept_in, "filters"))
+    answers = (blocks.mapInArrow(_questions(shards), f"{_STORED}, e binary").groupBy("shard")
+               .cogroup(filters.groupBy("shard")).applyInArrow(_looked_up, _STORED))
+    return (blocks.unionByName(answers).groupBy("block")
+            .applyInArrow(_scored(shards, np.frombuffer(totals["used"]), totals["tokens"], totals["types"]), _SCORES)
+            .select("doc_id", "n_tokens", "n_known", "score"))

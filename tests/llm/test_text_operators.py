@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -208,6 +209,27 @@ def test_language_model_keeps_rare_pairs_of_a_large_corpus(spark):
     assert got[held[0]]["score"] > got[held[1]]["score"] + 4
 
 
+def test_new_texts_are_scored_from_kept_filters(spark, docs, tmp_path):
+    first = by_id(language_model.score_documents(docs, str(tmp_path / "model")))
+    again = by_id(language_model.score_new_documents(docs.select("doc_id", "text"), str(tmp_path / "model")))
+    assert again.keys() == first.keys()
+    for i, row in again.items():
+        assert row["n_tokens"] == first[i]["n_tokens"] and row["n_known"] >= first[i]["n_known"]
+        assert row["score"] == pytest.approx(first[i]["score"])
+    unseen = spark.createDataFrame([(1, "qqq zzz"), (2, None)], "doc_id long, text string")
+    got = by_id(language_model.score_new_documents(unseen, str(tmp_path / "model")))
+    assert got[1]["n_tokens"] == 3 and got[1]["score"] < got[2]["score"] < 0
+    assert language_model.score_new_documents(unseen.limit(0), str(tmp_path / "model")).count() == 0
+
+
+def test_blocks_ask_only_shards_that_hold_their_words(spark):
+    rows = spark.createDataFrame([(1, False, b"a b"), (2, False, b"b c")], "doc_id long, held_out boolean, text binary")
+    shards = language_model.Shards(1 << 16, np.array([], dtype=np.uint64))
+    asked = (rows.coalesce(1).mapInArrow(language_model._stored_blocks, language_model._STORED)
+             .mapInArrow(language_model._questions(shards), f"{language_model._STORED}, e binary"))
+    assert asked.count() == 4  # a, b, c and the end token
+
+
 def test_personal_data_and_discovery(spark):
     # All addresses and numbers are made up.
     rows = [None, "", "no data", "mail a.b@c.de.fg_x@y.zz now", "ip 1.2.3.4 and 1.2.3.400 1.2.3",
