@@ -43,3 +43,19 @@ def keep_one_per_key(df: DataFrame, key: str | list[str], ordering: Column,
     picked = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), ordering).alias("__row")))
     return picked.select(*keys, *[F.col("__row")[c].alias(c) for c in payload])
+
+
+def keep_winning_rows(df: DataFrame, key: str, ordering: Column, row_id: str,
+                      columns: list[str] | None = None) -> DataFrame:
+    """As ``keep_one_per_key``, for wide rows that ``row_id`` tells apart within a key.
+
+    Winners are picked from the few columns that ``ordering`` needs, and whole
+    rows are then looked up by hash, so those that lose are never sorted.  ``df``
+    is read twice and should be a stored table or a projection of one.
+    """
+    payload = columns if columns is not None else [c for c in df.columns if c != key]
+    best = df.groupBy(F.col(key).alias("__key")).agg(F.max_by(row_id, ordering).alias("__id"))
+    won = df.join(best.hint("shuffle_hash"), (F.col(row_id) == F.col("__id")) & F.col(key).eqNullSafe(F.col("__key")),
+                  "left_semi")
+    # A winning row may have been sent more than once.
+    return won.dropDuplicates([key, row_id]).select(key, *payload)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from readmitkit.functions.icd9 import icd9_group
 from readmitkit.functions.missing import null_if_any
-from readmitkit.operators.dedup import keep_one_per_key, nulls_lowest, order_key
+from readmitkit.operators.dedup import keep_one_per_key, keep_winning_rows, nulls_lowest, order_key
 from readmitkit.operators.encoders import RareValueCollapser, RareValueCollapserModel
 from readmitkit.schema import (
     CONSTANT_DRUGS,
@@ -66,8 +66,9 @@ def drop_identifiers(df: DataFrame, columns=("encounter_id",)) -> DataFrame:
 def longest_stay_per_patient(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per patient: longest stay, null lowest, then lowest encounter_id."""
     ordering = order_key(*nulls_lowest("time_in_hospital"), -F.col("encounter_id"))
-    cols = columns if columns is not None else [c for c in df.columns if c != "patient_nbr"]
-    return keep_one_per_key(df, "patient_nbr", ordering, cols)
+    if columns is None:
+        return keep_winning_rows(df, "patient_nbr", ordering, "encounter_id")
+    return keep_one_per_key(df, "patient_nbr", ordering, columns)
 
 
 def drop_invalid_gender(df: DataFrame) -> DataFrame:

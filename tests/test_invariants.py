@@ -70,3 +70,15 @@ def test_hot_patient_is_reduced_by_aggregation(spark):
     best = max(hot, key=lambda r: (r[2] is not None, r[2] or 0, -r[0]))
     got = {r["patient_nbr"]: r["encounter_id"] for r in kept.collect()}
     assert got[0] == best[0] and len(got) == len({r[1] for r in rows})
+
+
+def test_wide_winners_equal_the_aggregated_ones(spark):
+    from readmitkit.operators.dedup import keep_one_per_key, keep_winning_rows, nulls_lowest, order_key
+    # Repeated rows, ties, a missing key and a row id that two keys share.
+    rows = [(1, 10, 5, "a"), (1, 10, 5, "a"), (1, 11, 5, "b"), (1, 12, None, "c"), (2, 10, None, "d"),
+            (2, 13, 1, None), (None, 14, 2, "e"), (None, 15, 3, "f"), (3, 16, None, "g")]
+    df = spark.createDataFrame(rows, "k long, id long, stay int, note string")
+    order = order_key(*nulls_lowest("stay"), -F.col("id"))
+    want = sorted(map(str, keep_one_per_key(df, "k", order).collect()))
+    assert sorted(map(str, keep_winning_rows(df, "k", order, "id").collect())) == want and len(want) == 4
+    assert keep_winning_rows(df.limit(0), "k", order, "id").count() == 0
