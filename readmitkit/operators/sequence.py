@@ -26,7 +26,7 @@ def with_next(rows: DataFrame, group: str, part: Column, order: list[str], value
     firsts = parts.groupBy(group, "__part").agg(F.min(row).alias("__first"))
     following = firsts.select(group, "__part", F.lead("__first").over(
         Window.partitionBy(group).orderBy("__part")).alias("__following"))
-    return (parts.withColumn("__inside", F.lead(row).over(inside)).join(following, [group, "__part"])
+    return (parts.withColumn("__inside", F.lead(row).over(inside)).join(following.hint("merge"), [group, "__part"])
             .withColumn("__next", F.coalesce("__inside", "__following"))
             .select(*rows.columns, F.when(F.col("__next").isNotNull(), F.struct(
                 *[F.col("__next")[value].alias(value) for value in values])).alias(name)))

@@ -24,13 +24,22 @@ from readmitkit.sources.tables import distinct_encounters, read_encounters, read
 READMISSION_DAYS = 30
 
 
+def join_admissions(encounters: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Encounters with their admissions.
+
+    Both tables grow alike.  Compressed files make them look small enough to
+    broadcast, which would gather all their rows in the driver.
+    """
+    return encounters.join(admissions.hint("merge"), "encounter_id")
+
+
 def link_next_admissions(encounters: DataFrame, admissions: DataFrame) -> DataFrame:
     """Each encounter's next admission of the same patient, and the outcome that follows from the dates.
 
     ``days_to_next`` counts from the discharge date and is negative when stays
     overlap; it and the outcome are null if the length of stay is.
     """
-    dated = encounters.join(admissions.select("encounter_id", "admitted_at"), "encounter_id")
+    dated = join_admissions(encounters, admissions.select("encounter_id", "admitted_at"))
     day = F.to_date("admitted_at")
     linked = with_next(dated, "patient_nbr", day, ["admitted_at", "encounter_id"], ["admitted_at", "encounter_id"])
     discharged = F.date_add(day, F.col("time_in_hospital"))
@@ -81,7 +90,7 @@ def monthly_kpis(fact: DataFrame, months: int = 12) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _dated_fact(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return fact_rows(spark, data_dir, columns).join(read_table(spark, data_dir, "admissions"), "encounter_id")
+    return join_admissions(fact_rows(spark, data_dir, columns), read_table(spark, data_dir, "admissions"))
 
 
 def link_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,17 @@ def test_next_admission_and_outcome(spark):
                      8: (None, None, "NO")}
 
 
+def test_linking_admissions_broadcasts_no_table(spark, tmp_path):
+    ids = spark.range(1000)
+    ids.select(F.col("id").alias("encounter_id"), (F.col("id") % 9).alias("patient_nbr"), F.lit(1).alias(
+        "time_in_hospital"), F.lit("NO").alias("readmitted")).write.parquet(f"{tmp_path}/e")
+    ids.select(F.col("id").alias("encounter_id"), F.lit(dt.datetime(2020, 1, 1)).alias("admitted_at")).write.parquet(
+        f"{tmp_path}/a")
+    linked = hospitals.link_next_admissions(spark.read.parquet(f"{tmp_path}/e"), spark.read.parquet(f"{tmp_path}/a"))
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
+    assert linked.where("next_encounter_id is null").count() == 9
+
+
 def test_next_row_of_a_group_with_most_rows(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 10 < 9, 0).otherwise(F.col("id")).alias("g"), "id")
     got = with_next(rows, "g", F.floor(F.col("id") / 100), ["id"], ["id"]).where("g = 0").orderBy("id").collect()
