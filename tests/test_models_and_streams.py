@@ -100,6 +100,18 @@ def test_shorter_models_from_one_boosted_model(spark, sf_small, tmp_path):
         assert abs(row["p"] - 1 / (1 + math.exp(-2 * row["scores"][-1]))) < 1e-12
 
 
+def test_logistic_regression_is_fitted_on_stored_rows(spark, sf_small, monkeypatch):
+    plans, fit = [], modeling.logistic_coefficients
+
+    def noted(scaled, labels):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in (scaled, labels))
+        return fit(scaled, labels)
+
+    monkeypatch.setattr(modeling, "logistic_coefficients", noted)
+    assert modeling.train_logistic(spark, sf_small).count() == len(modeling.SCALED_COLUMNS) + 1
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_logistic_coefficients_favour_prior_inpatient_visits(spark, sf_medium):
     coefs = {r["feature"]: r["coefficient"] for r in modeling.train_logistic(spark, sf_medium).collect()}
     assert len(coefs) == 13 and coefs["number_inpatient"] > 0
