@@ -15,6 +15,7 @@ from readmitkit.plans import cleaning, features, modeling
 from readmitkit.plans.cohorts import med_changes_count
 from readmitkit.plans.evaluation import best_model, classification_counts, metrics_from_counts
 from readmitkit.plans.features import DrugOrdinalEncoder, BinaryFlagEncoder, add_features
+from readmitkit.sources.tables import distinct_encounters
 
 
 def _one_column(spark, values, name="code", dtype="string"):
@@ -312,3 +313,15 @@ def test_lateness_boundary_of_hourly_windows(spark):
     late = late_messages(df).collect()
     assert [r["revision_id"] for r in late] == [2]
     assert abs(late[0]["delay_hours"] - (24.5 + 1e-6 / 3600)) < 1e-9
+
+
+def test_only_rows_of_repeated_encounters_are_moved_to_remove_copies(spark):
+    once = spark.range(0, 1000, 1, 3).select(F.col("id").alias("encounter_id"), F.lit("a").alias("age"))
+    assert [row["encounter_id"] for row in distinct_encounters(once, ["age"]).collect()] == list(range(1000))
+
+
+def test_copies_of_encounters_are_removed(spark):
+    rows = [(1, "a"), (1, "a"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d"), (4, "e"), (4, "f")]
+    df = spark.createDataFrame(rows, "encounter_id long, age string")
+    got = [tuple(row) for row in distinct_encounters(df, ["age"]).collect()]
+    assert len(got) == 6 and set(got) == set(rows)
