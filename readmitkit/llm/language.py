@@ -5,11 +5,9 @@ included) by rank.  A text gets the language whose profile is nearest to its
 own by the out-of-place distance: the sum, over the text's n-grams, of how far
 their ranks are apart, where a missing n-gram counts as a whole profile.
 
-Profiles are learned from a bounded sample of labelled rows, chosen by a hash
-of the row id, so the same rows are taken at every run.  Texts without a
-letter, nulls included, are undetermined (``und``, score 0), as is every text
-when no row is labelled.  Equal distances go to the language that comes first
-in the alphabet.
+Profiles are learned from all labelled rows.  Texts without a letter, nulls
+included, are undetermined (``und``, score 0), as is every text when no row is
+labelled.  Equal distances go to the language that comes first in the alphabet.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from readmitkit.llm.words import by_task
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-SAMPLE_PER_LANGUAGE = 2000
+COUNTED_AT_ONCE = 1_000_000  # characters
 _LETTER = np.uint64(21)  # bits of a code point
 
 
@@ -78,29 +76,25 @@ class Profiles:
         return self.languages[best], float(1 - apart[best] / (self.size * len(own)))
 
 
-def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """About so many rows of each language, of the columns ``id``, ``text`` and ``lang``."""
-    labelled = labelled.where("lang is not null").select("id", "text", "lang")
-    sizes = labelled.groupBy("lang").count()
-    share = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1_000_000)) * F.col("count")
-    return labelled.join(F.broadcast(sizes), "lang").where(share < per_language * 1_000_000)
+def _blocks(texts: pd.Series) -> Iterator[str]:
+    """Whole texts joined by line ends, so many that a block is not much longer than ``COUNTED_AT_ONCE``."""
+    texts = texts[texts.notna()]
+    for _, block in texts.groupby(texts.str.len().cumsum() // COUNTED_AT_ONCE):
+        yield "\n".join(block)
 
 
-def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE,
-                   per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
-    """Profiles from the columns ``id``, ``text`` and ``lang``.
-
-    About ``per_language`` rows of each language are used, whole texts each.
-    """
-    sample = labelled_sample(labelled, per_language)
+def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
+    """Profiles from the columns ``text`` and ``lang`` of all rows with a language."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                grams, counts = ngram_counts("\n".join(text for text in texts if text))
-                yield pd.DataFrame({"lang": language, "gram": grams.astype(np.int64), "n": counts})
+                for block in _blocks(texts):
+                    grams, counts = ngram_counts(block)
+                    yield pd.DataFrame({"lang": language, "gram": grams.astype(np.int64), "n": counts})
 
-    counts = (sample.select("lang", "text").mapInPandas(counted, "lang string, gram long, n long")
+    counts = (labelled.where("lang is not null").select("lang", "text")
+              .mapInPandas(counted, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = (counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size)
@@ -128,7 +122,7 @@ def held_out_rows(id_column: str = "doc_id", parts: int = 5) -> Column:
 
 def learning_rows(docs: DataFrame) -> DataFrame:
     """Documents that are not held out."""
-    return docs.where(~held_out_rows()).select(F.col("doc_id").alias("id"), "text", "lang")
+    return docs.where(~held_out_rows()).select("text", "lang")
 
 
 def profiles_of_documents(docs: DataFrame) -> Profiles:
@@ -137,12 +131,12 @@ def profiles_of_documents(docs: DataFrame) -> Profiles:
 
 
 def least_usual_score(docs: DataFrame, profiles: Profiles) -> float:
-    """Half of what 99 % of a sample of labelled documents score in their own language.
+    """Half of what 99 % of the labelled documents score in their own language.
 
     A text below it is in none of the known languages.  Without labels it is 0.
     """
-    rows = labelled_sample(learning_rows(docs)).select("lang", language_of(F.col("text"), profiles).alias("found"))
-    # A filter on the prediction would be moved before the sampling, and so predict for all documents.
+    labelled = learning_rows(docs).where("lang is not null")
+    rows = labelled.select("lang", language_of(F.col("text"), profiles).alias("found"))
     right = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("found.score"))
     low = rows.agg(F.percentile_approx(right, 0.01, 10_000)).first()[0]
     return (low or 0.0) / 2

@@ -180,6 +180,14 @@ def test_languages_on_held_out_rows(spark, sf_medium):
     assert {(r["lang_pred"], r["score"]) for r in got.where("doc_id < 0").collect()} == {("und", 0.0)}
 
 
+def test_languages_are_learned_from_every_labelled_row(spark):
+    # Each made-up text has a letter of its own.
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("lang"),
+                                    F.decode(F.unhex(F.hex(F.col("id") + 0x4E00)), "UTF-16BE").alias("text"))
+    profiles = language.learn_profiles(rows.select(F.col("doc_id").alias("id"), "text", "lang"), size=100_000)
+    assert {0x4E00 + i for i in range(3000)} <= set(profiles.grams.tolist())
+
+
 def test_language_model_counts_and_gain(spark, docs, texts):
     got = by_id(language_model.score_documents(docs))
     tokens = [[*words((text or "").encode().lower().decode()), None] for text in texts]
