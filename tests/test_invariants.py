@@ -82,3 +82,12 @@ def test_wide_winners_equal_the_aggregated_ones(spark):
     want = sorted(map(str, keep_one_per_key(df, "k", order).collect()))
     assert sorted(map(str, keep_winning_rows(df, "k", order, "id").collect())) == want and len(want) == 4
     assert keep_winning_rows(df.limit(0), "k", order, "id").count() == 0
+
+
+def test_a_diagnosis_code_is_parsed_once(spark):
+    from readmitkit.functions.icd9 import icd9_group
+    codes = spark.createDataFrame([("250.1",), ("V57",), (None,)], "code string")
+    for variant in "ABCD":
+        plan = codes.select(icd9_group("code", variant))._jdf.queryExecution().optimizedPlan().toString()
+        # Written for the placeholder and for other codes, of which a row has one.
+        assert plan.count("RLIKE") <= 2
