@@ -84,6 +84,19 @@ def test_wide_winners_equal_the_aggregated_ones(spark):
     assert keep_winning_rows(df.limit(0), "k", order, "id").count() == 0
 
 
+def test_whole_rows_are_shuffled_once_to_pick_winners(spark, sf_small):
+    from readmitkit.operators.dedup import keep_winning_rows, nulls_lowest, order_key
+    order = order_key(*nulls_lowest("time_in_hospital"), -F.col("encounter_id"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(keep_winning_rows(read_encounters(spark, sf_small), "patient_nbr", order, "encounter_id"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # Two more shuffles have keys only: one by patient, one of the ids that won.
+    assert plan.count("Arguments: hashpartitioning(") == 3
+
+
 def test_a_diagnosis_code_is_parsed_once(spark):
     from readmitkit.functions.icd9 import icd9_group
     codes = spark.createDataFrame([("250.1",), ("V57",), (None,)], "code string")
