@@ -84,6 +84,21 @@ def test_scores_of_new_discharges_and_of_each_row_alone(spark, sf_small, tmp_pat
     assert streamed("pieces") == whole  # nothing new: a restart neither loses nor repeats a line
 
 
+def test_importances_of_both_tree_models_need_one_preparation(spark, sf_small, tmp_path, monkeypatch):
+    calls, pipeline = [], modeling.model_pipeline
+
+    def noted(*args):
+        calls.append(args)
+        return prepared(*args)
+
+    monkeypatch.setattr(modeling, "workspace_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(modeling, "prepared", noted)
+    monkeypatch.setattr(modeling, "model_pipeline", lambda name, names, reg, *_: pipeline(name, names, reg, 3, 3))
+    first = modeling.feature_importance(spark, sf_small).collect()
+    assert {row["model"] for row in first} == {"Random Forest", "Gradient Boosting"} and len(calls) == 1
+    assert modeling.feature_importance(spark, sf_small).collect() == first and len(calls) == 1
+
+
 def test_shorter_models_from_one_boosted_model(spark, sf_small, tmp_path):
     rows = prepared(spark, sf_small, "model_ready")
     found = tuning.tune_rounds(spark, rows, str(tmp_path), rounds=4).collect()
