@@ -84,6 +84,16 @@ def test_scores_of_new_discharges_and_of_each_row_alone(spark, sf_small, tmp_pat
     assert streamed("pieces") == whole  # nothing new: a restart neither loses nor repeats a line
 
 
+def test_a_model_fitted_alone_is_spread_over_more_tasks(spark):
+    rows = spark.range(10).withColumnRenamed("id", "encounter_id")
+
+    def tasks(n, alone):
+        return modeling.spread(rows, n, alone).rdd.getNumPartitions()
+
+    assert [tasks(n, False) for n in (1_000, 150_000, 1_500_000, 15_000_000)] == [4, 4, 15, 150]
+    assert [tasks(n, True) for n in (1_000, 150_000, 1_500_000, 15_000_000)] == [4, 12, 24, 150]
+
+
 def test_importances_of_both_tree_models_need_one_preparation(spark, sf_small, tmp_path, monkeypatch):
     calls, pipeline = [], modeling.model_pipeline
 
