@@ -137,6 +137,11 @@ def test_logistic_regression_is_fitted_on_stored_rows(spark, sf_small, monkeypat
     assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
 
 
+def test_scaled_inputs_come_from_stored_rows(spark, sf_small):
+    plan = modeling.standard_scale(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan
+
+
 def test_logistic_coefficients_favour_prior_inpatient_visits(spark, sf_medium):
     coefs = {r["feature"]: r["coefficient"] for r in modeling.train_logistic(spark, sf_medium).collect()}
     assert len(coefs) == 13 and coefs["number_inpatient"] > 0
