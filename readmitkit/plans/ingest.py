@@ -9,9 +9,9 @@ gives the same tables.
 ``encounter_id``: the current table and the delivered rows are unioned with
 a priority (delivered rows win; among them the latest send date, then the
 greatest file name, then the highest line number) and one grouped
-aggregation keeps the winning row per key.  That single shuffle also
-removes re-sent copies of the current table, and merging the same files
-again gives the same table.
+aggregation keeps the winning row per key, which also removes re-sent copies
+of the current table.  Encounters that occur once in both together stay where
+they were read.  Merging the same files again gives the same table.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from readmitkit.schema import RAW_COLUMNS, RAW_NAMES
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.extracts import bad_lines, good_rows, parse_extract_lines, send_date
 from readmitkit.sources.sinks import read_stored, replace_table
-from readmitkit.sources.tables import read_encounters, read_table
+from readmitkit.sources.tables import part_by_repeats, read_encounters, read_table
 
 
 def ingest(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
@@ -60,8 +60,9 @@ def merge(current: DataFrame, delivered: DataFrame) -> DataFrame:
                    F.col("file_name").alias("__file"), F.col("line_no").cast("long").alias("__line")))
     both = base.unionByName(new)
     ordering = order_key("__src", "__date", "__file", "__line")
-    merged = keep_one_per_key(both, "encounter_id", ordering, [c for c in RAW_NAMES if c != "encounter_id"])
-    return merged.select(*RAW_NAMES)
+    once, others = part_by_repeats(both, both)
+    merged = keep_one_per_key(others, "encounter_id", ordering, [c for c in RAW_NAMES if c != "encounter_id"])
+    return once.select(*RAW_NAMES).unionAll(merged.select(*RAW_NAMES))
 
 
 def _folder(spark: SparkSession, data_dir: str) -> str:

@@ -11,11 +11,14 @@ from readmitkit.functions.codes import utilization_tier
 from readmitkit.functions.icd9 import icd9_group
 from readmitkit.functions.rounding import pct_half_up
 from readmitkit.operators.encoders import FirstDroppedOneHot, PopulationScaler, RareValueCollapser
-from readmitkit.plans import cleaning, features, modeling
+from readmitkit.plans import cleaning, features, ingest, modeling, warehouse
 from readmitkit.plans.cohorts import med_changes_count
 from readmitkit.plans.evaluation import best_model, classification_counts, metrics_from_counts
 from readmitkit.plans.features import DrugOrdinalEncoder, BinaryFlagEncoder, add_features
+from readmitkit.schema import RAW_COLUMNS
+from readmitkit.sources import tables
 from readmitkit.sources.tables import distinct_encounters
+from readmitkit.streaming import revisions
 
 
 def _one_column(spark, values, name="code", dtype="string"):
@@ -325,3 +328,30 @@ def test_copies_of_encounters_are_removed(spark):
     df = spark.createDataFrame(rows, "encounter_id long, age string")
     got = [tuple(row) for row in distinct_encounters(df, ["age"]).collect()]
     assert len(got) == 6 and set(got) == set(rows)
+
+
+def _wide(df):
+    return df.select(*df.columns, *[F.lit(None).cast(t).alias(n) for n, t in RAW_COLUMNS if n not in df.columns])
+
+
+def _noting(monkeypatch, module, name):
+    """Have ``module.name`` note the encounter ids of the rows that it gets."""
+    seen, call = [], getattr(module, name)
+
+    def noted(rows, *args):
+        seen.extend(sorted(row["encounter_id"] for row in rows.select("encounter_id").collect()))
+        return call(rows, *args)
+
+    monkeypatch.setattr(module, name, noted)
+    return seen
+
+
+def test_only_delivered_or_repeated_encounters_are_compared_in_a_merge(spark, monkeypatch):
+    current = _wide(spark.createDataFrame([(i, "old") for i in (1, 2, 3, 3, 4)], "encounter_id long, race string"))
+    # A made-up delivery for the test.
+    delivered = _wide(spark.createDataFrame([("x_20240102_000.csv", 2, 1, "new"), ("x_20240102_000.csv", 3, 9, "new")],
+                                            "file_name string, line_no long, encounter_id long, race string"))
+    compared = _noting(monkeypatch, ingest, "keep_one_per_key")
+    merged = sorted((row["encounter_id"], row["race"]) for row in ingest.merge(current, delivered).collect())
+    assert merged == [(1, "new"), (2, "old"), (3, "old"), (4, "old"), (9, "new")]
+    assert compared == [1, 1, 3, 3]
