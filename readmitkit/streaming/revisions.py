@@ -12,8 +12,8 @@ Applying corrections (``apply_encounter_revisions``)
     aggregation per encounter: late messages still land in the right place
     and re-sent messages change nothing.  Each micro-batch appends the
     updated per-encounter states to a state log (one folder per batch,
-    replaced on replay); the current encounter table is one outer join of the
-    encounters with the latest state of each encounter.  Messages with an
+    replaced on replay); for the current encounter table, encounters that have a
+    state are joined with their latest one.  Messages with an
     unknown action, or for an unknown encounter, are set aside.
 
 Hourly counts (``revision_counts_hourly``) and late messages
@@ -37,7 +37,7 @@ from readmitkit.operators.dedup import keep_one_per_key, order_key
 from readmitkit.schema import RAW_NAMES, READMIT_30_VALUE
 from readmitkit.session import path_in, workspace_dir
 from readmitkit.sources.sinks import read_stored, replace_table
-from readmitkit.sources.tables import read_encounters, read_table
+from readmitkit.sources.tables import part_by_repeats, read_encounters, read_table
 from readmitkit.streaming.kpis import kpis_from_sums
 from readmitkit.streaming.sources import stream_revisions
 
@@ -112,15 +112,15 @@ def latest_states(spark: SparkSession, folder: str) -> DataFrame:
 def build_current(spark: SparkSession, raw: DataFrame, revisions_table: DataFrame, folder: str) -> DataFrame:
     """Store the current encounter table and set aside revisions of unknown encounters.
 
-    Encounters are deduplicated by key, which leaves them partitioned and
-    sorted by ``encounter_id``; the join with the state table reuses that,
-    so the large side is shuffled once.
+    Only encounters that have a state or may be repeated are deduplicated by key
+    and joined with the states.  All others are current as they are, and are
+    added to that partition of ``encounters_by_status`` without a shuffle or sort.
     """
-    encounters = raw.dropDuplicates(["encounter_id"])
-    applied = apply_states(encounters, latest_states(spark, folder))
-    # One write: the current table is the status=current partition of
-    # ``encounters_by_status`` (read with partition pruning).
-    replace_table(applied, folder, "encounters_by_status", partition_by=["status"])
+    states = latest_states(spark, folder)
+    once, others = part_by_repeats(raw, raw.select("encounter_id").unionAll(states.select("encounter_id")))
+    applied = apply_states(others.dropDuplicates(["encounter_id"]), states)
+    by_status = replace_table(applied, folder, "encounters_by_status", partition_by=["status"])
+    once.write.mode("append").parquet(path_in(by_status, "status=current"))
     stored = read_stored(spark, folder, "encounters_by_status")
     unknown = stored.where(F.col("status") == "unknown").select("encounter_id")
     unknown_messages = revisions_table.join(unknown, on="encounter_id", how="left_semi").distinct()

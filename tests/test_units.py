@@ -355,3 +355,19 @@ def test_only_delivered_or_repeated_encounters_are_compared_in_a_merge(spark, mo
     merged = sorted((row["encounter_id"], row["race"]) for row in ingest.merge(current, delivered).collect())
     assert merged == [(1, "new"), (2, "old"), (3, "old"), (4, "old"), (9, "new")]
     assert compared == [1, 1, 3, 3]
+
+
+def test_only_revised_or_repeated_encounters_are_joined_with_corrections(spark, monkeypatch, tmp_path):
+    raw = _wide(spark.createDataFrame([(i, "NO") for i in (1, 2, 3, 3, 4)], "encounter_id long, readmitted string"))
+    # Made-up states for the test: a correction, a void and one of an unknown encounter.
+    states = spark.createDataFrame(
+        [(1, 0, "<30", None, None, None), (4, 1, None, None, None, None), (8, 0, "NO", None, None, None)],
+        "encounter_id long, voided int, readmitted string, discharge_disposition_id int, time_in_hospital int, "
+        "diag_1 string")
+    messages = spark.createDataFrame([(7, 8), (6, 1)], "revision_id long, encounter_id long")
+    monkeypatch.setattr(revisions, "latest_states", lambda *_: states)
+    joined = _noting(monkeypatch, revisions, "apply_states")
+    current = revisions.build_current(spark, raw, messages, str(tmp_path)).collect()
+    assert sorted((row["encounter_id"], row["readmitted"]) for row in current) == [(1, "<30"), (2, "NO"), (3, "NO")]
+    assert joined == [1, 3, 4]
+    assert [tuple(row) for row in spark.read.parquet(str(tmp_path / "unknown_encounters")).collect()] == [(8, 7)]
