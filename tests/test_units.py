@@ -371,3 +371,11 @@ def test_only_revised_or_repeated_encounters_are_joined_with_corrections(spark,
     assert sorted((row["encounter_id"], row["readmitted"]) for row in current) == [(1, "<30"), (2, "NO"), (3, "NO")]
     assert joined == [1, 3, 4]
     assert [tuple(row) for row in spark.read.parquet(str(tmp_path / "unknown_encounters")).collect()] == [(8, 7)]
+
+
+def test_ids_are_dealt_out_before_they_are_counted(spark):
+    plan = tables._repeated_ids(spark.range(9).withColumnRenamed("id", "encounter_id"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(encounter_id" in text
+    # The plan is printed from its last step to its first.
+    assert "Aggregate" not in text.split("Exchange hashpartitioning(encounter_id")[1]
