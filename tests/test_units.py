@@ -379,3 +379,13 @@ def test_ids_are_dealt_out_before_they_are_counted(spark):
     assert "Exchange hashpartitioning(encounter_id" in text
     # The plan is printed from its last step to its first.
     assert "Aggregate" not in text.split("Exchange hashpartitioning(encounter_id")[1]
+
+
+def test_whole_rows_are_not_sorted_to_find_the_latest_of_each_patient(spark):
+    rows = _wide(spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (2, 5, "b"), (3, None, "c"), (4, None, "d")],
+                                       "encounter_id long, patient_nbr long, race string"))
+    latest = warehouse.latest_per_patient(warehouse.encounter_fact(warehouse.enrich_encounters(
+        warehouse.staged_rows(rows))))
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+    found = {(row["patient_nbr"], row["latest_encounter_id"], row["race"]) for row in latest.collect()}
+    assert found == {(5, 2, "b"), (None, 4, "d")} and latest.count() == 2
