@@ -389,3 +389,21 @@ def test_whole_rows_are_not_sorted_to_find_the_latest_of_each_patient(spark):
     assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
     found = {(row["patient_nbr"], row["latest_encounter_id"], row["race"]) for row in latest.collect()}
     assert found == {(5, 2, "b"), (None, 4, "d")} and latest.count() == 2
+
+
+def test_whole_rows_are_not_sorted_to_count_the_cleaning_steps(spark, monkeypatch, tmp_path):
+    raw = _wide(spark.createDataFrame(
+        [(1, 5, 3, "Male"), (2, 5, 7, "Male"), (2, 5, 7, "Male"), (3, 6, 1, "Unknown/Invalid"), (4, None, 2, "Female")],
+        "encounter_id long, patient_nbr long, time_in_hospital int, gender string"))
+    plans, store = [], cleaning.replace_table
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, *args)
+
+    monkeypatch.setattr(cleaning, "replace_table", noted)
+    steps = [tuple(row) for row in cleaning.build_observed(spark, raw, str(tmp_path)).collect()]
+    assert steps == [("loaded", 4), ("after_dedup", 3), ("after_gender_filter", 2), ("final", 2)]
+    sorted_first = [line for line in plans[0].splitlines() if "SortAggregate" in line]
+    assert not any("race" in line for line in sorted_first)
+    assert {row["encounter_id"] for row in spark.read.parquet(str(tmp_path / "patient_rows")).collect()} == {2, 4}
